@@ -22,9 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def integer_text(c: Column | str) -> Column:
-    """The trimmed text when it is an optional sign and digits, else null."""
-    c = _col(c)
-    return F.when(c.rlike(_INTEGER_TEXT), F.regexp_extract(c, _INTEGER_TEXT, 1))
+    """The trimmed text when it is an optional sign and digits, else '' (never null for text)."""
+    return F.regexp_extract(_col(c), _INTEGER_TEXT, 1)
 
 
 def parse_int_or_null(c: Column | str) -> Column:
@@ -44,8 +43,11 @@ def is_serious_delinquency(c: Column | str, threshold: int = schema.DEFAULT_STAT
     """
     text = integer_text(c)
     value = text.try_cast("long")
-    big_positive = text.isNotNull() & value.isNull() & ~text.startswith("-")
-    return F.coalesce(value >= threshold, big_positive, F.lit(False))
+    return F.coalesce(
+        value >= threshold,
+        (text != "") & ~text.startswith("-"),
+        F.lit(False),
+    )
 
 
 def is_adverse_code(c: Column | str, codes: list[str] | None = None) -> Column:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from loanlens import schema
@@ -47,14 +46,24 @@ def training_table(features: DataFrame, labels: DataFrame, seed: int = schema.SP
     )
 
 
+def _may_be_missing(df: DataFrame, column: str) -> bool:
+    """A column can hold null or NaN unless the schema rules both out."""
+    field = df.schema[column]
+    return field.nullable or isinstance(field.dataType, (T.FloatType, T.DoubleType))
+
+
 def no_null_predictors(df: DataFrame, predictors: list[str]) -> DataFrame:
-    """Rows whose predictors are all present (and not NaN)."""
-    ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() & ~F.isnan(F.col(c)) for c in predictors])
-    return df.where(ok)
+    """Rows whose predictors are all present (null or NaN counts as missing).
+
+    Only columns that can hold a missing value are tested: the one-hot and flag
+    columns are never null, and leaving them out keeps the filter small enough
+    that pushing it below projections and joins stays cheap to plan.
+    """
+    subset = [c for c in predictors if _may_be_missing(df, c)]
+    return df.na.drop(how="any", subset=subset) if subset else df
 
 
 def assemble(df: DataFrame, predictors: list[str], output: str = "features") -> DataFrame:
     """Vector column of the predictors, in order; rows with a missing predictor are left out."""
-    return VectorAssembler(inputCols=predictors, outputCol=output, handleInvalid="skip").transform(
-        no_null_predictors(df, predictors)
-    )
+    complete = no_null_predictors(df, predictors)
+    return VectorAssembler(inputCols=predictors, outputCol=output, handleInvalid="error").transform(complete)
