@@ -72,3 +72,26 @@ def delinquency_bucket(status: Column | str) -> Column:
         .when(months == 1, F.lit("30"))
         .otherwise(F.lit("current"))
     )
+
+
+# SQL (DuckDB dialect) fragments of the same rules, for reference queries.
+# `{c}` is the status column.
+INTEGER_TEXT_SQL = "regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1)"
+LENIENT_MONTHS_SQL = "COALESCE(TRY_CAST(" + INTEGER_TEXT_SQL + " AS BIGINT), 0)"
+SERIOUS_SQL = (
+    "COALESCE(TRY_CAST(" + INTEGER_TEXT_SQL + " AS BIGINT) >= 3, "
+    "(" + INTEGER_TEXT_SQL + " <> '' AND NOT starts_with(" + INTEGER_TEXT_SQL + ", '-')), FALSE)"
+)
+ADVERSE_SQL = "COALESCE({z} IN ('03', '06', '09'), FALSE)"
+
+
+def serious_sql(c: str) -> str:
+    return SERIOUS_SQL.replace("{c}", c)
+
+
+def lenient_sql(c: str) -> str:
+    return LENIENT_MONTHS_SQL.replace("{c}", c)
+
+
+def adverse_sql(z: str) -> str:
+    return ADVERSE_SQL.replace("{z}", z)

@@ -130,3 +130,54 @@ def category_level_drift_by_vintage(spark: SparkSession, base_dir: str) -> DataF
 
     total = F.sum("rows").over(Window.partitionBy("vintage", "column_name"))
     return counts.select("vintage", "column_name", "level", "rows", (F.col("rows") / total).alias("share"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+VALID_ORIGINATION_SQL = """
+credit_score BETWEEN 301 AND 850 AND number_of_units < 5 AND dti <> 999
+AND first_time_homebuyer_flag IS DISTINCT FROM '9' AND occupancy_status IS DISTINCT FROM '9'
+AND channel IS DISTINCT FROM '9' AND loan_purpose IS DISTINCT FROM '9'
+"""
+
+CLEAN_ORIGINATION_SQL = f"""
+SELECT {", ".join(CLEAN_COLUMNS)} FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
+"""
+
+ORIGINATION_VALIDITY_REPORT_SQL = f"""
+SELECT 'credit_score' AS rule, COUNT_IF(credit_score IS NULL OR credit_score NOT BETWEEN 301 AND 850) AS failed_rows FROM loan_origination
+UNION ALL SELECT 'first_time_homebuyer_flag', COUNT_IF(first_time_homebuyer_flag = '9') FROM loan_origination
+UNION ALL SELECT 'number_of_units', COUNT_IF(number_of_units IS NULL OR number_of_units >= 5) FROM loan_origination
+UNION ALL SELECT 'occupancy_status', COUNT_IF(occupancy_status = '9') FROM loan_origination
+UNION ALL SELECT 'dti', COUNT_IF(dti IS NULL OR dti = 999) FROM loan_origination
+UNION ALL SELECT 'channel', COUNT_IF(channel = '9') FROM loan_origination
+UNION ALL SELECT 'loan_purpose', COUNT_IF(loan_purpose = '9') FROM loan_origination
+UNION ALL SELECT 'kept', COUNT_IF(COALESCE({VALID_ORIGINATION_SQL}, FALSE)) FROM loan_origination
+UNION ALL SELECT 'total', COUNT(*) FROM loan_origination
+"""
+
+SCALE_AND_FLAGS_SQL = f"""
+SELECT loan_sequence_number AS LOAN_SEQUENCE_NUMBER,
+       CAST((credit_score - 301) / 549.0 AS FLOAT) AS CREDIT_SCORE,
+       CAST(COALESCE(first_time_homebuyer_flag = 'Y', FALSE) AS INTEGER) AS FIRST_TIME_HOMEBUYER_FLAG,
+       CAST(COALESCE(harp_indicator = 'Y', FALSE) AS INTEGER) AS HARP_INDICATOR
+FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
+"""
+
+LOG_FEATURES_SQL = f"""
+SELECT loan_sequence_number AS LOAN_SEQUENCE_NUMBER,
+       ln(1 + original_interest_rate / 100) * original_loan_term AS LOG_RATE_PROD_TERM,
+       CASE WHEN original_upb > 0 THEN ln(original_upb) END AS ORIGINAL_UPB
+FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
+"""
+
+CATEGORY_LEVELS_SQL = f"""
+WITH kept AS (SELECT * FROM loan_origination WHERE {VALID_ORIGINATION_SQL}),
+stacked AS (
+  SELECT 'OCCUPANCY_STATUS' AS column_name, occupancy_status AS level FROM kept
+  UNION ALL SELECT 'CHANNEL', channel FROM kept
+  UNION ALL SELECT 'LOAN_PURPOSE', loan_purpose FROM kept
+)
+SELECT column_name, level, COUNT(*) AS rows,
+       CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY level) AS INTEGER) AS position
+FROM stacked WHERE level IS NOT NULL GROUP BY column_name, level
+"""

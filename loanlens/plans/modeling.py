@@ -17,8 +17,8 @@ from loanlens.operators import dataset, features, metrics, models
 from loanlens.operators.ranking import with_row_index
 from loanlens.operators.reports import MetricsTable
 from loanlens.plans import common
-from loanlens.plans.features import run_feature_job
-from loanlens.plans.labels import run_label_job
+from loanlens.plans.features import VALID_ORIGINATION_SQL, run_feature_job
+from loanlens.plans.labels import DEFAULT_LABELS_SQL, run_label_job
 from loanlens.sources import parquet, tables, workspace
 
 LOGISTIC = "Logistic Regression"
@@ -353,3 +353,59 @@ def probability_calibration_deciles(spark: SparkSession, base_dir: str) -> DataF
         F.avg("probability").alias("mean_probability"),
         F.avg(F.col(schema.LABEL).cast("double")).alias("observed_rate"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+
+JOINED_LOANS_SQL = f"""
+WITH labels AS ({DEFAULT_LABELS_SQL}),
+kept AS (SELECT * FROM loan_origination WHERE {VALID_ORIGINATION_SQL})
+SELECT k.loan_sequence_number AS LOAN_SEQUENCE_NUMBER, l.label, k.credit_score,
+       CAST('0x' || substr(md5('42:' || k.loan_sequence_number), 1, 8) AS BIGINT) % 10000 AS bucket,
+       CASE WHEN CAST('0x' || substr(md5('42:' || k.loan_sequence_number), 1, 8) AS BIGINT) % 10000 < 3000
+            THEN 'test' ELSE 'train' END AS split
+FROM kept k JOIN labels l ON k.loan_sequence_number = l.LOAN_SEQUENCE_NUMBER
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT DISTINCT LOAN_SEQUENCE_NUMBER, bucket, split FROM ({JOINED_LOANS_SQL})
+"""
+
+SPLIT_LABEL_COUNTS_SQL = f"""
+SELECT split, label, COUNT(*) AS rows, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY split) AS share
+FROM ({JOINED_LOANS_SQL}) GROUP BY split, label
+"""
+
+RULE_ACCURACY_SQL = f"""
+SELECT split, COUNT(*) AS rows, AVG(CASE WHEN CAST(credit_score <= 660 AS INTEGER) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({JOINED_LOANS_SQL}) GROUP BY split
+"""
+
+RULE_F1_SQL = f"""
+WITH t AS (SELECT label, CAST(credit_score <= 660 AS INTEGER) AS p FROM ({JOINED_LOANS_SQL}) WHERE split = 'test'),
+c AS (SELECT COUNT_IF(label = 1 AND p = 1) AS tp, COUNT_IF(label = 0 AND p = 1) AS fp,
+             COUNT_IF(label = 1 AND p = 0) AS fn FROM t)
+SELECT tp, fp, fn, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1 FROM c
+"""
+
+RULE_CONFUSION_MATRIX_SQL = f"""
+WITH t AS (SELECT label, CAST(credit_score <= 660 AS INTEGER) AS p FROM ({JOINED_LOANS_SQL}) WHERE split = 'test'),
+grid AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(label, prediction)),
+cells AS (
+  SELECT g.label, g.prediction, COUNT(t.label) AS n
+  FROM grid g LEFT JOIN t ON t.label = g.label AND t.p = g.prediction
+  GROUP BY g.label, g.prediction
+)
+SELECT label, prediction, n,
+       CASE WHEN SUM(n) OVER (PARTITION BY label) = 0 THEN 0.0 ELSE n / SUM(n) OVER (PARTITION BY label) END AS rate
+FROM cells
+"""
+
+ALL_NEGATIVE_BASELINE_SQL = f"""
+SELECT 'All Negative' AS model, 'train_score' AS metric, AVG(CASE WHEN label = 0 THEN 1.0 ELSE 0.0 END) AS value
+FROM ({JOINED_LOANS_SQL}) WHERE split = 'train'
+UNION ALL
+SELECT 'All Negative', 'test_score', AVG(CASE WHEN label = 0 THEN 1.0 ELSE 0.0 END)
+FROM ({JOINED_LOANS_SQL}) WHERE split = 'test'
+UNION ALL SELECT 'All Negative', 'f1', 0.0
+"""

@@ -90,3 +90,43 @@ def performance_parquet_archive(spark: SparkSession, base_dir: str) -> DataFrame
     folder = f"{workspace.new_run_dir(spark, 'archive')}/performance"
     write_archive(_perf(spark, base_dir), folder)
     return read_archive_year(spark, folder, "2012").select(*ARCHIVE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+LATE_RECORD_REPORT_SQL = """
+WITH r AS (
+  SELECT monthly_reporting_period AS p,
+         (epoch_us(received_at) - epoch_us(make_timestamp(
+            CAST(substr(monthly_reporting_period, 1, 4) AS BIGINT) + CASE WHEN substr(monthly_reporting_period, 5, 2) = '12' THEN 1 ELSE 0 END,
+            CASE WHEN substr(monthly_reporting_period, 5, 2) = '12' THEN 1 ELSE CAST(substr(monthly_reporting_period, 5, 2) AS BIGINT) + 1 END,
+            1, 0, 0, 0))) AS delay_us
+  FROM monthly_performance
+)
+SELECT p AS monthly_reporting_period, COUNT(*) AS records, COUNT_IF(delay_us > 60 * 86400000000) AS late,
+       CAST(MAX(floor(delay_us / 86400000000)) AS BIGINT) AS max_delay_days
+FROM r GROUP BY p
+"""
+
+HOT_LOAN_RECORD_PROFILE_SQL = """
+WITH per_month AS (
+  SELECT loan_sequence_number, monthly_reporting_period, COUNT(*) AS copies
+  FROM monthly_performance GROUP BY 1, 2
+), per_loan AS (
+  SELECT loan_sequence_number, SUM(copies) AS records, COUNT(*) AS months, MAX(copies) AS max_copies
+  FROM per_month GROUP BY 1
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY records DESC, loan_sequence_number) AS INTEGER) AS rank,
+       loan_sequence_number, CAST(records AS BIGINT) AS records, months, max_copies
+FROM per_loan ORDER BY records DESC, loan_sequence_number LIMIT 10
+"""
+
+MONTHLY_PREPAYMENT_RATE_SQL = """
+WITH d AS (
+  SELECT * FROM monthly_performance
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period
+                             ORDER BY received_at DESC, zero_balance_code DESC NULLS LAST) = 1
+)
+SELECT monthly_reporting_period, COUNT(*) AS reported, COUNT_IF(zero_balance_code = '01') AS prepaid,
+       COUNT_IF(zero_balance_code = '01') / COUNT(*) AS smm
+FROM d GROUP BY 1
+"""

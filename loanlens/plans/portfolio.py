@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import periods
 from loanlens.operators import history, labels, portfolio
 from loanlens.plans.common import label_table
+from loanlens.plans.labels import DEFAULT_LABELS_SQL
 from loanlens.sources import tables
 
 LOAN = "loan_sequence_number"
@@ -74,3 +75,45 @@ def vintage_default_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     first = labels.first_default_month(perf)
     ages = history.first_default_age(first, loans)
     return history.vintage_curves(loans, ages)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+
+LATEST_LABELLED_LOANS_SQL = f"""
+WITH labels AS ({DEFAULT_LABELS_SQL}),
+latest AS (
+  SELECT * FROM loan_origination WHERE loan_sequence_number IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC) = 1
+)
+SELECT latest.*, labels.label FROM latest JOIN labels ON latest.loan_sequence_number = labels.LOAN_SEQUENCE_NUMBER
+"""
+
+DEFAULT_RATE_BY_VINTAGE_SQL = f"""
+SELECT substr(first_payment_date, 1, 4) || 'Q' || CAST((CAST(substr(first_payment_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) AS vintage,
+       COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
+FROM ({LATEST_LABELLED_LOANS_SQL}) GROUP BY 1
+"""
+
+DEFAULT_RATE_BY_CREDIT_BAND_SQL = f"""
+SELECT CASE WHEN credit_score IS NULL OR credit_score NOT BETWEEN 301 AND 850 THEN 'missing'
+            WHEN credit_score <= 619 THEN '301-619' WHEN credit_score <= 659 THEN '620-659'
+            WHEN credit_score <= 699 THEN '660-699' WHEN credit_score <= 739 THEN '700-739'
+            WHEN credit_score <= 779 THEN '740-779' ELSE '780-850' END AS band,
+       COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
+FROM ({LATEST_LABELLED_LOANS_SQL}) GROUP BY 1
+"""
+
+ORPHAN_PERFORMANCE_LOANS_SQL = """
+SELECT loan_sequence_number, COUNT(*) AS records, MIN(monthly_reporting_period) AS first_period,
+       MAX(monthly_reporting_period) AS last_period
+FROM monthly_performance
+WHERE loan_sequence_number NOT IN (SELECT loan_sequence_number FROM loan_origination WHERE loan_sequence_number IS NOT NULL)
+GROUP BY loan_sequence_number
+"""
+
+LOANS_WITHOUT_HISTORY_SQL = """
+SELECT loan_sequence_number, COUNT(*) AS deliveries, MIN(delivered_at) AS first_delivered_at
+FROM loan_origination
+WHERE loan_sequence_number NOT IN (SELECT loan_sequence_number FROM monthly_performance WHERE loan_sequence_number IS NOT NULL)
+GROUP BY loan_sequence_number
+"""
