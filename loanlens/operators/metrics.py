@@ -8,7 +8,7 @@ model leave the executors.  F1 is the F1 of the positive class (label 1),
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "label"
@@ -119,15 +119,16 @@ def report_text(metrics: DataFrame) -> DataFrame:
 def roc_auc(scored: DataFrame, by: list[str], score: str = "probability") -> DataFrame:
     """Area under the ROC curve per group: P(score of a positive > score of a negative), ties 1/2.
 
-    Computed exactly by ranking: rows are grouped by (group, score) first, so
-    the window that accumulates negatives below each score runs over distinct
-    scores only.  Null when a group lacks either class.
+    Exact: rows are first reduced to counts per (group, distinct score); the
+    negatives below each score come from a range-partitioned running total, so
+    no task holds a whole group's scores.  Null when a group lacks either class.
     """
+    from loanlens.operators.ranking import with_total_before
+
     per_score = scored.groupBy(*by, score).agg(
         F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg")
     )
-    w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = with_total_before(per_score, by, [score], "neg", "neg_below")
     agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"),
         F.sum("pos").alias("p"),

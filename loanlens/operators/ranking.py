@@ -47,3 +47,33 @@ def with_row_index(df: DataFrame, order: list[str], name: str = "row_index", par
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_range", "_offset", "_local")
     )
+
+
+def with_total_before(
+    df: DataFrame, groups: list[str], order: list[str], weight: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add `name`: the sum of `weight` over rows of the same group that sort before this one.
+
+    Rows are range-partitioned on (groups, order); each range sums its rows
+    locally and adds the totals of earlier ranges of the same group, so no
+    task ever holds a whole group.  `order` must make rows within a group distinct.
+    """
+    spark = df.sparkSession
+    workspace.ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc_nulls_first() for c in groups + order]
+    ranged = df.repartitionByRange(n_parts, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranged.groupBy("_range", *groups).agg(F.sum(weight).alias("_size"))
+    # At most (ranges + groups) rows: the per-group running total over ranges is small.
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", *groups, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local_before = Window.partitionBy("_range", *groups).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = F.coalesce(F.sum(weight).over(local_before), F.lit(0))
+    return (
+        ranged.withColumn("_local", local)
+        .join(F.broadcast(offsets), ["_range", *groups])
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_range", "_offset", "_local")
+    )

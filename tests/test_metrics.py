@@ -54,3 +54,17 @@ def test_roc_auc_matches_pair_count(spark):
     assert metrics.roc_auc(df, ["model"]).first()["auc"] == pytest.approx(want)
     one_class = df.where("label = 1")
     assert metrics.roc_auc(one_class, ["model"]).first()["auc"] is None
+
+
+def test_roc_auc_per_group_across_many_ranges(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(m, round(rnd.random(), 2), rnd.randint(0, 1)) for m in ("a", "b") for _ in range(400)]
+    df = spark.createDataFrame(rows, "model string, probability double, label int").repartition(6)
+    got = {r["model"]: r["auc"] for r in metrics.roc_auc(df, ["model"]).collect()}
+    for m in ("a", "b"):
+        pos = [p for g, p, y in rows if g == m and y == 1]
+        neg = [p for g, p, y in rows if g == m and y == 0]
+        want = sum((x > z) + 0.5 * (x == z) for x in pos for z in neg) / (len(pos) * len(neg))
+        assert got[m] == pytest.approx(want)
