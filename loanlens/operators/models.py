@@ -138,7 +138,7 @@ def fit_boosted_trees(
         maxBins=bins,
         seed=seed,
         checkpointInterval=10,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
     return gbt.fit(train)
 
