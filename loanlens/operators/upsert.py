@@ -34,8 +34,15 @@ class VersionedTable:
         self.folder = folder.rstrip("/")
         self.schema = table_schema
         self.ledger_path = f"{self.folder}/_ledger"
+        self._entries: list | None = None
 
     def _ledger(self) -> list:
+        """Ledger entries in order; read from storage once per instance."""
+        if self._entries is None:
+            self._entries = self._read_ledger()
+        return self._entries
+
+    def _read_ledger(self) -> list:
         try:
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
         except Exception as err:  # no batch applied yet
@@ -63,6 +70,7 @@ class VersionedTable:
         merged.select([f.name for f in self.schema.fields]).write.parquet(version)
         entry = self.spark.createDataFrame([(batch_id, len(ledger), version)], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._entries = ledger + [entry.first()]
         return True
 
 
