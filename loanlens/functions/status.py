@@ -74,7 +74,7 @@ def delinquency_bucket(status: Column | str) -> Column:
     )
 
 
-# SQL (DuckDB dialect) fragments of the same rules, for reference queries.
+# SQL (DuckDB dialect) fragments of the same rules, for equivalent SQL queries.
 # `{c}` is the status column.
 INTEGER_TEXT_SQL = "regexp_extract({c}, '^\\s*([+-]?[0-9]+)\\s*$', 1)"
 LENIENT_MONTHS_SQL = "COALESCE(TRY_CAST(" + INTEGER_TEXT_SQL + " AS BIGINT), 0)"

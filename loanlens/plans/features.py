@@ -132,7 +132,7 @@ def category_level_drift_by_vintage(spark: SparkSession, base_dir: str) -> DataF
     return counts.select("vintage", "column_name", "level", "rows", (F.col("rows") / total).alias("share"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+# Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 VALID_ORIGINATION_SQL = """
 credit_score BETWEEN 301 AND 850 AND number_of_units < 5 AND dti <> 999
 AND first_time_homebuyer_flag IS DISTINCT FROM '9' AND occupancy_status IS DISTINCT FROM '9'

@@ -59,7 +59,7 @@ def label_parquet_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+# Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 _S = "current_loan_delinquency_status"
 _Z = "zero_balance_code"
 _DEFAULT = f"({st.serious_sql(_S)} OR {st.adverse_sql(_Z)})"

@@ -355,7 +355,7 @@ def probability_calibration_deciles(spark: SparkSession, base_dir: str) -> DataF
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+# Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 
 JOINED_LOANS_SQL = f"""
 WITH labels AS ({DEFAULT_LABELS_SQL}),

@@ -92,7 +92,7 @@ def performance_parquet_archive(spark: SparkSession, base_dir: str) -> DataFrame
     return read_archive_year(spark, folder, "2012").select(*ARCHIVE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+# Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 LATE_RECORD_REPORT_SQL = """
 WITH r AS (
   SELECT monthly_reporting_period AS p,

@@ -77,7 +77,7 @@ def vintage_default_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.vintage_curves(loans, ages)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+# Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 
 LATEST_LABELLED_LOANS_SQL = f"""
 WITH labels AS ({DEFAULT_LABELS_SQL}),

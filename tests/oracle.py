@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over the Parquet tables and comparing row multisets."""
+"""Running equivalent SQL in DuckDB over the Parquet tables and comparing row multisets."""
 
 from __future__ import annotations
 

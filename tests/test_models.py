@@ -1,4 +1,4 @@
-"""PCA, logistic regression and boosted trees against NumPy references."""
+"""PCA, logistic regression and boosted trees against NumPy solutions."""
 
 import numpy as np
 import pytest
