@@ -14,44 +14,56 @@ from loanlens.sources import tables, workspace
 from loanlens.streaming import jobs, source
 
 
-def _stream(spark: SparkSession, base_dir: str, job: str) -> tuple[DataFrame, str]:
+def _stream(
+    spark: SparkSession, base_dir: str, job: str, max_rows_per_slice: int = source.DEFAULT_MAX_ROWS_PER_SLICE
+) -> tuple[DataFrame, str]:
     run = workspace.new_run_dir(spark, job)
     perf = tables.monthly_performance(spark, base_dir)
-    source.stage_history(perf, f"{run}/incoming")
+    source.stage_history(perf, f"{run}/incoming", max_rows_per_slice=max_rows_per_slice)
     return source.read_stream(spark, f"{run}/incoming", perf.schema), run
 
 
-def streaming_default_labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream, run = _stream(spark, base_dir, "stream-labels")
+def streaming_default_labels(
+    spark: SparkSession, base_dir: str, max_rows_per_slice: int = source.DEFAULT_MAX_ROWS_PER_SLICE
+) -> DataFrame:
+    stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-labels")
     table = VersionedTable(spark, f"{run}/labels", schema.LABEL_SCHEMA)
     jobs.run(stream, jobs.label_updates(stream, table), f"{run}/checkpoint")
     return table.current()
 
 
-def streaming_default_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream, run = _stream(spark, base_dir, "stream-alerts")
+def streaming_default_alerts(
+    spark: SparkSession, base_dir: str, max_rows_per_slice: int = source.DEFAULT_MAX_ROWS_PER_SLICE
+) -> DataFrame:
+    stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-alerts")
     table = VersionedTable(spark, f"{run}/alerts", jobs.ALERT_SCHEMA)
     jobs.run(stream, jobs._apply(table, jobs.merge_alerts), f"{run}/checkpoint")
     return table.current()
 
 
-def streaming_monthly_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream, run = _stream(spark, base_dir, "stream-status-counts")
+def streaming_monthly_status_counts(
+    spark: SparkSession, base_dir: str, max_rows_per_slice: int = source.DEFAULT_MAX_ROWS_PER_SLICE
+) -> DataFrame:
+    stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-status-counts")
     table = VersionedTable(spark, f"{run}/counts", jobs.COUNT_SCHEMA)
     rejected = VersionedTable(spark, f"{run}/too_late", stream.schema)
     jobs.run(stream, jobs.status_count_batch(table, rejected), f"{run}/checkpoint")
     return table.current().select(jobs.PERIOD, "bucket", "records")
 
 
-def streaming_performance_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream, run = _stream(spark, base_dir, "stream-dedup")
+def streaming_performance_dedup(
+    spark: SparkSession, base_dir: str, max_rows_per_slice: int = source.DEFAULT_MAX_ROWS_PER_SLICE
+) -> DataFrame:
+    stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-dedup")
     table = VersionedTable(spark, f"{run}/dedup", jobs.DEDUP_SCHEMA)
     jobs.run(stream, jobs._apply(table, jobs.merge_dedup), f"{run}/checkpoint")
     return table.current()
 
 
-def streaming_delinquency_by_receipt_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    stream, run = _stream(spark, base_dir, "stream-windows")
+def streaming_delinquency_by_receipt_window(
+    spark: SparkSession, base_dir: str, max_rows_per_slice: int = source.DEFAULT_MAX_ROWS_PER_SLICE
+) -> DataFrame:
+    stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-windows")
     table = VersionedTable(spark, f"{run}/window_loans", jobs.WINDOW_LOAN_SCHEMA)
     counts = jobs.window_loan_counts(stream)
     query = (

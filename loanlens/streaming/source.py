@@ -2,27 +2,73 @@
 
 In production the stream is the folder the servicers' monthly files land in,
 read with `readStream`.  To backfill a streaming job from a historical table,
-`stage_history` writes the table into such a folder as one file per receipt
-slice, in receipt order, so the file source replays it slice by slice in the
+`stage_history` writes the table into such a folder in receipt order, one
+file per receipt slice, so the file source replays it slice by slice in the
 order it was received.
+
+Slices are runs of consecutive receipt hours holding at most
+`max_rows_per_slice` rows, so every file - and every micro-batch - stays
+bounded however large the history is.  Hour counts are bounded by the
+calendar, not by the data volume, so planning the slices on the driver is
+cheap.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_MAX_ROWS_PER_SLICE = 100_000
+
+
+def receipt_slices(history: DataFrame, time_col: str, max_rows: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Consecutive [start, end) receipt ranges, each of whole hours and at most `max_rows` rows.
+
+    An hour holding more than `max_rows` rows forms a slice on its own.
+    """
+    hours = (
+        history.where(F.col(time_col).isNotNull())
+        .groupBy(F.date_trunc("hour", time_col).alias("h"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    slices: list[tuple[dt.datetime, dt.datetime]] = []
+    start, size, last = None, 0, None
+    for row in sorted(hours, key=lambda r: r["h"]):
+        if start is not None and size + row["n"] > max_rows:
+            slices.append((start, row["h"]))
+            start, size = None, 0
+        if start is None:
+            start = row["h"]
+        size += row["n"]
+        last = row["h"]
+    if start is not None:
+        slices.append((start, last + dt.timedelta(hours=1)))
+    return slices
+
 
-def stage_history(history: DataFrame, folder: str, time_col: str = "received_at", slice_format: str = "yyyy") -> int:
-    """Write `history` to `folder`, one file per receipt slice, oldest slice first.
+def stage_history(
+    history: DataFrame,
+    folder: str,
+    time_col: str = "received_at",
+    max_rows_per_slice: int = DEFAULT_MAX_ROWS_PER_SLICE,
+) -> int:
+    """Write `history` to `folder` as one file per receipt slice, oldest first; return the slice count.
 
-    Returns the number of slices.  Slices are calendar periods of `time_col`
-    (years by default), so their count is small and known from the data.
+    Rows without a receipt time go with the first slice, so no row is left out.
     """
-    slice_col = F.date_format(time_col, slice_format)
-    slices = sorted(r[0] for r in history.select(slice_col).distinct().collect() if r[0] is not None)
-    for s in slices:
-        history.where(slice_col == s).coalesce(1).write.mode("append").parquet(folder)
+    t = F.col(time_col)
+    slices = receipt_slices(history, time_col, max_rows_per_slice)
+    if not slices:
+        history.coalesce(1).write.mode("append").parquet(folder)
+        return 1
+    for i, (start, end) in enumerate(slices):
+        in_slice = (t >= F.lit(start)) & (t < F.lit(end))
+        if i == 0:
+            in_slice = in_slice | t.isNull()
+        history.where(in_slice).coalesce(1).write.mode("append").parquet(folder)
     return len(slices)
 
 

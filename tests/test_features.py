@@ -159,3 +159,22 @@ def test_log_balance_non_positive_is_null(spark):
     df = _rows(spark, [{"ORIGINAL_UPB": -5}])
     table, _ = features.build_feature_table(df)
     assert table.first()["ORIGINAL_UPB"] is None
+
+
+def test_read_origination_files_types_and_strict_mode(spark, tmp_path):
+    good = _line({0: "750", 2: "Y", 6: "1", 7: "P", 9: "30", 10: "200000", 12: "5.125", 13: "R", 19: "LN1", 20: "P", 21: "360"})
+    # Made-up delivery line with a non-numeric score, for the test.
+    bad = _line({0: "abc", 19: "LN2"})
+    ok_dir = tmp_path / "ok"
+    ok_dir.mkdir()
+    (ok_dir / "orig.txt").write_text(good + "\r\n")
+    rows = delimited.read_origination_files(spark, str(ok_dir)).collect()
+    assert len(rows) == 1 and rows[0]["CREDIT_SCORE"] == 750 and rows[0]["ORIGINAL_INTEREST_RATE"] == 5.125
+    assert rows[0]["HARP_INDICATOR"] is None
+    bad_dir = tmp_path / "bad"
+    bad_dir.mkdir()
+    (bad_dir / "orig.txt").write_text(good + "\n" + bad + "\n")
+    lenient = delimited.read_origination_files(spark, str(bad_dir), strict=False).collect()
+    assert [r["LOAN_SEQUENCE_NUMBER"] for r in lenient] == ["LN1"]
+    with pytest.raises(Exception, match="unreadable origination line"):
+        delimited.read_origination_files(spark, str(bad_dir), strict=True).collect()

@@ -44,10 +44,10 @@ def test_incremental_tables_equal_full_recompute(spark, sf_small):
 def test_streaming_jobs_equal_batch_results(spark, sf_small):
     perf = spark.read.parquet(os.path.join(sf_small, "monthly_performance.parquet"))
     want = normalise(spark_rows(labels.default_labels(perf)))
-    assert normalise(spark_rows(streams.streaming_default_labels(spark, sf_small))) == want
+    assert normalise(spark_rows(streams.streaming_default_labels(spark, sf_small, max_rows_per_slice=500))) == want
     dedup_cols = ["loan_sequence_number", "monthly_reporting_period", "received_at"]
     batch = performance.performance_dedup(spark, sf_small).select(dedup_cols)
-    streamed = streams.streaming_performance_dedup(spark, sf_small).select(dedup_cols)
+    streamed = streams.streaming_performance_dedup(spark, sf_small, max_rows_per_slice=500).select(dedup_cols)
     assert normalise(spark_rows(streamed)) == normalise(spark_rows(batch))
 
 
@@ -57,5 +57,19 @@ def test_streaming_alerts_are_first_default_records(spark, sf_small):
 
     bad = perf.where(st.is_default_record("current_loan_delinquency_status", "zero_balance_code"))
     want = bad.groupBy("loan_sequence_number").agg(F.min("received_at").alias("t"))
-    got = streams.streaming_default_alerts(spark, sf_small).select("loan_sequence_number", "alert_received_at")
+    got = streams.streaming_default_alerts(spark, sf_small, max_rows_per_slice=500).select("loan_sequence_number", "alert_received_at")
     assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+
+
+def test_receipt_slices_are_bounded_and_cover_everything(spark, sf_small):
+    from loanlens.streaming import source
+
+    perf = spark.read.parquet(os.path.join(sf_small, "monthly_performance.parquet"))
+    slices = source.receipt_slices(perf, "received_at", 400)
+    assert len(slices) > 5
+    assert all(a < b for a, b in slices) and all(slices[i][1] <= slices[i + 1][0] for i in range(len(slices) - 1))
+    folder = workspace.new_run_dir(spark, "test-stage")
+    n = source.stage_history(perf, folder, max_rows_per_slice=400)
+    assert n == len(slices)
+    staged = spark.read.parquet(folder)
+    assert staged.count() == perf.count()
