@@ -176,3 +176,53 @@ def vintage_curves(loans: DataFrame, default_ages: DataFrame) -> DataFrame:
         "cumulative_defaults",
         (F.col("cumulative_defaults") / F.col("loans")).alias("cumulative_rate"),
     )
+
+
+def delinquency_by_age(reduced: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per vintage and loan age: loans reporting, and the shares 30, 60 and 90+ days delinquent.
+
+    `reduced` holds one record per loan and month; `loans` one row per loan
+    with its vintage, so the join is many-to-one on the loan number.
+    """
+    age = st.parse_int_or_null("loan_age")
+    rec = reduced.select(LOAN, age.alias("loan_age"), st.delinquency_bucket(STATUS).alias("bucket")).where(
+        F.col("loan_age").isNotNull()
+    )
+    joined = rec.join(loans.select(LOAN, "vintage"), LOAN, "inner")
+    agg = joined.groupBy("vintage", F.col("loan_age").cast("int").alias("loan_age")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(F.col("bucket") == "30").alias("d30"),
+        F.count_if(F.col("bucket") == "60").alias("d60"),
+        F.count_if(F.col("bucket") == "90+").alias("d90"),
+    )
+    return agg.select(
+        "vintage",
+        "loan_age",
+        "loans",
+        (F.col("d30") / F.col("loans")).alias("dq30_share"),
+        (F.col("d60") / F.col("loans")).alias("dq60_share"),
+        (F.col("d90") / F.col("loans")).alias("dq90_plus_share"),
+    )
+
+
+def rate_band(rate: str):
+    """Note-rate band of a percent interest rate."""
+    r = F.col(rate)
+    return (
+        F.when(r.isNull(), F.lit("missing"))
+        .when(r < 4.5, F.lit("<4.5"))
+        .when(r < 5.0, F.lit("4.5-5.0"))
+        .when(r < 5.5, F.lit("5.0-5.5"))
+        .when(r < 6.0, F.lit("5.5-6.0"))
+        .otherwise(F.lit("6.0+"))
+    )
+
+
+def prepayment_by_rate_band(reduced: DataFrame, loans: DataFrame) -> DataFrame:
+    """Single-month prepayment rate (code '01' records over records) per note-rate band."""
+    joined = reduced.select(LOAN, CODE).join(loans.select(LOAN, "original_interest_rate"), LOAN, "inner")
+    agg = joined.groupBy(rate_band("original_interest_rate").alias("rate_band")).agg(
+        F.count(F.lit(1)).alias("loan_months"),
+        F.count_if(F.col(CODE).eqNullSafe(schema.PREPAID_ZERO_BALANCE_CODE)).alias("prepaid"),
+    )
+    return agg.withColumn("smm", F.col("prepaid") / F.col("loan_months"))

@@ -111,3 +111,13 @@ def rate_score_dti_grid(loans: DataFrame) -> DataFrame:
 
 def rate_by_seller(loans: DataFrame) -> DataFrame:
     return default_rates(loans, [normalise_name("seller_name").alias("seller")])
+
+
+def rate_by_seller_servicer(loans: DataFrame) -> DataFrame:
+    """Rates per (seller, servicer) pair of normalised names, flagging servicing transfers."""
+    seller = normalise_name("seller_name").alias("seller")
+    servicer = normalise_name("servicer_name").alias("servicer")
+    rates = default_rates(loans.select(seller, servicer, schema.LABEL), ["seller", "servicer"])
+    return rates.select(
+        "seller", "servicer", (F.col("seller") != F.col("servicer")).alias("transferred"), "loans", "defaults", "default_rate"
+    )

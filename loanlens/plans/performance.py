@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.operators import history
+from loanlens.functions import periods
+from loanlens.operators import history, portfolio
+from loanlens.functions import status as st
 from loanlens.sources import parquet, tables, workspace
 
 
@@ -62,6 +64,23 @@ def hot_loan_record_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.top_record_loans(_perf(spark, base_dir))
 
 
+def _loans_with_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
+    latest = portfolio.latest_deliveries(
+        tables.loan_origination(spark, base_dir), ["first_payment_date", "original_interest_rate"]
+    )
+    return latest.withColumn("vintage", periods.vintage("first_payment_date"))
+
+
+def loan_age_delinquency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delinquency shares by loan age within each origination vintage."""
+    return history.delinquency_by_age(_reduced(spark, base_dir), _loans_with_vintage(spark, base_dir))
+
+
+def prepayment_speed_by_rate_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepayment rate of reported loan-months per note-rate band at origination."""
+    return history.prepayment_by_rate_band(_reduced(spark, base_dir), _loans_with_vintage(spark, base_dir))
+
+
 ARCHIVE_COLUMNS = [
     "loan_sequence_number",
     "monthly_reporting_period",
@@ -130,3 +149,42 @@ SELECT monthly_reporting_period, COUNT(*) AS reported, COUNT_IF(zero_balance_cod
        COUNT_IF(zero_balance_code = '01') / COUNT(*) AS smm
 FROM d GROUP BY 1
 """
+
+DEDUP_SQL = """
+SELECT * FROM monthly_performance
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period
+                           ORDER BY received_at DESC, current_actual_upb DESC, current_loan_delinquency_status DESC) = 1
+"""
+
+LATEST_DELIVERY_SQL = """
+SELECT * FROM loan_origination WHERE loan_sequence_number IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC) = 1
+"""
+
+LOAN_AGE_DELINQUENCY_PROFILE_SQL = f"""
+WITH d AS ({DEDUP_SQL}), o AS ({LATEST_DELIVERY_SQL}),
+r AS (
+  SELECT substr(o.first_payment_date, 1, 4) || 'Q' || CAST((CAST(substr(o.first_payment_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) AS vintage,
+         CAST(TRY_CAST(regexp_extract(d.loan_age, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS INTEGER) AS loan_age,
+         d.current_loan_delinquency_status AS s,
+         {st.lenient_sql("d.current_loan_delinquency_status")} AS m,
+         {st.serious_sql("d.current_loan_delinquency_status")} AS serious
+  FROM d JOIN o ON d.loan_sequence_number = o.loan_sequence_number
+)
+SELECT vintage, loan_age, COUNT(*) AS loans,
+       COUNT_IF(s IS DISTINCT FROM 'R' AND NOT serious AND m = 1) / COUNT(*) AS dq30_share,
+       COUNT_IF(s IS DISTINCT FROM 'R' AND NOT serious AND m = 2) / COUNT(*) AS dq60_share,
+       COUNT_IF(s IS DISTINCT FROM 'R' AND serious) / COUNT(*) AS dq90_plus_share
+FROM r WHERE loan_age IS NOT NULL GROUP BY vintage, loan_age
+"""
+
+PREPAYMENT_SPEED_BY_RATE_BAND_SQL = f"""
+WITH d AS ({DEDUP_SQL}), o AS ({LATEST_DELIVERY_SQL})
+SELECT CASE WHEN o.original_interest_rate IS NULL THEN 'missing' WHEN o.original_interest_rate < 4.5 THEN '<4.5'
+            WHEN o.original_interest_rate < 5.0 THEN '4.5-5.0' WHEN o.original_interest_rate < 5.5 THEN '5.0-5.5'
+            WHEN o.original_interest_rate < 6.0 THEN '5.5-6.0' ELSE '6.0+' END AS rate_band,
+       COUNT(*) AS loan_months, COUNT_IF(d.zero_balance_code = '01') AS prepaid,
+       COUNT_IF(d.zero_balance_code = '01') / COUNT(*) AS smm
+FROM d JOIN o ON d.loan_sequence_number = o.loan_sequence_number
+GROUP BY 1
+"""

@@ -39,6 +39,11 @@ def seller_default_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.rate_by_seller(_loans(spark, base_dir, ["seller_name"]))
 
 
+def servicer_transfer_default_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default rates per seller and servicer pair, showing which loans changed hands for servicing."""
+    return portfolio.rate_by_seller_servicer(_loans(spark, base_dir, ["seller_name", "servicer_name"]))
+
+
 def orphan_performance_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Performance loan numbers with no origination delivery, with their record span.
 
@@ -117,3 +122,22 @@ FROM loan_origination
 WHERE loan_sequence_number NOT IN (SELECT loan_sequence_number FROM monthly_performance WHERE loan_sequence_number IS NOT NULL)
 GROUP BY loan_sequence_number
 """
+
+SERVICER_TRANSFER_DEFAULT_RATES_SQL = f"""
+WITH labels AS ({DEFAULT_LABELS_SQL}),
+latest AS (
+  SELECT * FROM loan_origination WHERE loan_sequence_number IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number
+                             ORDER BY delivered_at DESC, seller_name DESC NULLS LAST, servicer_name DESC NULLS LAST) = 1
+),
+l AS (SELECT latest.*, labels.label FROM latest JOIN labels ON latest.loan_sequence_number = labels.LOAN_SEQUENCE_NUMBER),
+n AS (
+  SELECT CASE WHEN seller_name IS NULL THEN 'UNKNOWN' ELSE upper(trim(regexp_replace(seller_name, '\\s+', ' ', 'g'))) END AS seller,
+         CASE WHEN servicer_name IS NULL THEN 'UNKNOWN' ELSE upper(trim(regexp_replace(servicer_name, '\\s+', ' ', 'g'))) END AS servicer,
+         label
+  FROM l
+)
+SELECT seller, servicer, seller <> servicer AS transferred, COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults,
+       COUNT_IF(label = 1) / COUNT(*) AS default_rate
+FROM n GROUP BY seller, servicer
+"""
