@@ -10,7 +10,7 @@ per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens import schema
@@ -66,7 +66,7 @@ def class_balance(labels: DataFrame) -> DataFrame:
     """Loans per label value and their share of all labelled loans."""
     counts = labels.groupBy(schema.LABEL).agg(F.count(F.lit(1)).alias("loans"))
     # At most two rows, so the global total is a cheap window.
-    total = F.sum("loans").over(_whole())
+    total = F.sum("loans").over(Window.partitionBy())
     return counts.select(schema.LABEL, "loans", (F.col("loans") / total).alias("share"))
 
 
@@ -95,8 +95,3 @@ def first_default_month(
         F.col("m.age").alias("months_to_default"),
     )
 
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()

@@ -28,7 +28,7 @@ def streaming_default_labels(
 ) -> DataFrame:
     stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-labels")
     table = VersionedTable(spark, f"{run}/labels", schema.LABEL_SCHEMA)
-    jobs.run(stream, jobs.label_updates(stream, table), f"{run}/checkpoint")
+    jobs.run(stream, jobs.label_updates(table), f"{run}/checkpoint")
     return table.current()
 
 
@@ -37,7 +37,7 @@ def streaming_default_alerts(
 ) -> DataFrame:
     stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-alerts")
     table = VersionedTable(spark, f"{run}/alerts", jobs.ALERT_SCHEMA)
-    jobs.run(stream, jobs._apply(table, jobs.merge_alerts), f"{run}/checkpoint")
+    jobs.run(stream, jobs.apply_each_batch(table, jobs.merge_alerts), f"{run}/checkpoint")
     return table.current()
 
 
@@ -56,7 +56,7 @@ def streaming_performance_dedup(
 ) -> DataFrame:
     stream, run = _stream(spark, base_dir, max_rows_per_slice=max_rows_per_slice, job="stream-dedup")
     table = VersionedTable(spark, f"{run}/dedup", jobs.DEDUP_SCHEMA)
-    jobs.run(stream, jobs._apply(table, jobs.merge_dedup), f"{run}/checkpoint")
+    jobs.run(stream, jobs.apply_each_batch(table, jobs.merge_dedup), f"{run}/checkpoint")
     return table.current()
 
 
@@ -68,7 +68,7 @@ def streaming_delinquency_by_receipt_window(
     counts = jobs.window_loan_counts(stream)
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(jobs._apply(table, jobs.merge_window_counts))
+        .foreachBatch(jobs.apply_each_batch(table, jobs.merge_window_counts))
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -40,7 +40,9 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
     return query
 
 
-def _apply(table: VersionedTable, merge) -> Callable[[DataFrame, int], None]:
+def apply_each_batch(table: VersionedTable, merge) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function merging each micro-batch into `table` once, keyed by batch id."""
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.apply(f"batch-{batch_id:09d}", batch, merge)
 
@@ -50,7 +52,7 @@ def _apply(table: VersionedTable, merge) -> Callable[[DataFrame, int], None]:
 # ------------------------------------------------------------------ labels
 
 
-def label_updates(stream: DataFrame, table: VersionedTable) -> Callable[[DataFrame, int], None]:
+def label_updates(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     """Per micro-batch: labels of the batch's loans, merged so a 1 is never undone."""
     merge = merge_labels(schema.KEY, schema.LABEL)
 
