@@ -15,8 +15,13 @@ def _perf(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.monthly_performance(spark, base_dir)
 
 
-def _reduced(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.dedup(_perf(spark, base_dir))
+def _reduced(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """Latest revision per loan and month, carrying only `columns` (and received_at).
+
+    The reduction keeps whole rows inside one aggregate value, which the
+    optimizer cannot prune afterwards, so each query names what it needs.
+    """
+    return history.dedup(_perf(spark, base_dir), [*columns, "received_at"])
 
 
 def performance_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,23 +42,25 @@ def latest_loan_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delinquency_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.roll_rates(_reduced(spark, base_dir))
+    return history.roll_rates(_reduced(spark, base_dir, [history.STATUS]))
 
 
 def monthly_delinquency_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.delinquency_summary(_reduced(spark, base_dir))
+    return history.delinquency_summary(_reduced(spark, base_dir, [history.STATUS, "current_actual_upb"]))
 
 
 def monthly_prepayment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.prepayment_rate(_reduced(spark, base_dir))
+    return history.prepayment_rate(_reduced(spark, base_dir, [history.CODE]))
 
 
 def cure_after_default(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.cures(_reduced(spark, base_dir))
+    return history.cures(_reduced(spark, base_dir, [history.STATUS]))
 
 
 def modification_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return history.modification_outcomes(_reduced(spark, base_dir))
+    return history.modification_outcomes(
+        _reduced(spark, base_dir, [history.STATUS, history.CODE, "modification_flag"])
+    )
 
 
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,12 +80,14 @@ def _loans_with_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_age_delinquency_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delinquency shares by loan age within each origination vintage."""
-    return history.delinquency_by_age(_reduced(spark, base_dir), _loans_with_vintage(spark, base_dir))
+    reduced = _reduced(spark, base_dir, [history.STATUS, "loan_age"])
+    return history.delinquency_by_age(reduced, _loans_with_vintage(spark, base_dir))
 
 
 def prepayment_speed_by_rate_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepayment rate of reported loan-months per note-rate band at origination."""
-    return history.prepayment_by_rate_band(_reduced(spark, base_dir), _loans_with_vintage(spark, base_dir))
+    reduced = _reduced(spark, base_dir, [history.CODE])
+    return history.prepayment_by_rate_band(reduced, _loans_with_vintage(spark, base_dir))
 
 
 ARCHIVE_COLUMNS = [
@@ -112,6 +121,15 @@ def performance_parquet_archive(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 # Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+def dedup_sql(tie_break: list[str]) -> str:
+    """Latest revision per loan and month; equal receipt times broken by `tie_break`, highest first."""
+    order = ", ".join(["received_at DESC"] + [f"{c} DESC NULLS LAST" for c in tie_break])
+    return f"""
+SELECT * FROM monthly_performance
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period ORDER BY {order}) = 1
+"""
+
+
 LATE_RECORD_REPORT_SQL = """
 WITH r AS (
   SELECT monthly_reporting_period AS p,
@@ -139,30 +157,20 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY records DESC, loan_sequence_number) AS I
 FROM per_loan ORDER BY records DESC, loan_sequence_number LIMIT 10
 """
 
-MONTHLY_PREPAYMENT_RATE_SQL = """
-WITH d AS (
-  SELECT * FROM monthly_performance
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period
-                             ORDER BY received_at DESC, zero_balance_code DESC NULLS LAST) = 1
-)
+MONTHLY_PREPAYMENT_RATE_SQL = f"""
+WITH d AS ({dedup_sql(["zero_balance_code"])})
 SELECT monthly_reporting_period, COUNT(*) AS reported, COUNT_IF(zero_balance_code = '01') AS prepaid,
        COUNT_IF(zero_balance_code = '01') / COUNT(*) AS smm
 FROM d GROUP BY 1
 """
 
-DEDUP_SQL = """
-SELECT * FROM monthly_performance
-QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period
-                           ORDER BY received_at DESC, current_actual_upb DESC, current_loan_delinquency_status DESC) = 1
-"""
-
 LATEST_DELIVERY_SQL = """
 SELECT * FROM loan_origination WHERE loan_sequence_number IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC) = 1
 """
 
 LOAN_AGE_DELINQUENCY_PROFILE_SQL = f"""
-WITH d AS ({DEDUP_SQL}), o AS ({LATEST_DELIVERY_SQL}),
+WITH d AS ({dedup_sql(["current_loan_delinquency_status", "loan_age"])}), o AS ({LATEST_DELIVERY_SQL}),
 r AS (
   SELECT substr(o.first_payment_date, 1, 4) || 'Q' || CAST((CAST(substr(o.first_payment_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) AS vintage,
          CAST(TRY_CAST(regexp_extract(d.loan_age, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) AS INTEGER) AS loan_age,
@@ -179,7 +187,7 @@ FROM r WHERE loan_age IS NOT NULL GROUP BY vintage, loan_age
 """
 
 PREPAYMENT_SPEED_BY_RATE_BAND_SQL = f"""
-WITH d AS ({DEDUP_SQL}), o AS ({LATEST_DELIVERY_SQL})
+WITH d AS ({dedup_sql(["zero_balance_code"])}), o AS ({LATEST_DELIVERY_SQL})
 SELECT CASE WHEN o.original_interest_rate IS NULL THEN 'missing' WHEN o.original_interest_rate < 4.5 THEN '<4.5'
             WHEN o.original_interest_rate < 5.0 THEN '4.5-5.0' WHEN o.original_interest_rate < 5.5 THEN '5.0-5.5'
             WHEN o.original_interest_rate < 6.0 THEN '5.5-6.0' ELSE '6.0+' END AS rate_band,
