@@ -8,7 +8,7 @@ Both combine map-side, so a skewed group costs one partial sketch per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 10000
@@ -33,10 +33,11 @@ def heavy_hitters(weights: DataFrame, key: str, weight: str, min_share: float) -
     """Keys whose share of the total weight is at least `min_share`.
 
     `weights` is already reduced to one row per fine-grained unit (e.g. loan),
-    so the per-key totals are exact; the total over keys is a small window.
+    so the per-key totals are exact.  The grand total is one number computed
+    by a global aggregate, so no task ever holds all keys.
     """
+    total = weights.agg(F.sum(weight)).first()[0] or 0
     per_key = weights.groupBy(key).agg(F.sum(weight).alias("records"))
-    total = F.sum("records").over(Window.partitionBy())
-    return per_key.withColumn("_share", F.col("records") / total).where(F.col("_share") >= min_share).select(
+    return per_key.where(F.col("records") >= F.lit(min_share * total)).select(
         key, F.col("records").cast("long").alias("records")
     )
