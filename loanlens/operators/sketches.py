@@ -38,6 +38,7 @@ def heavy_hitters(weights: DataFrame, key: str, weight: str, min_share: float) -
     """
     total = weights.agg(F.sum(weight)).first()[0] or 0
     per_key = weights.groupBy(key).agg(F.sum(weight).alias("records"))
-    return per_key.where(F.col("records") >= F.lit(min_share * total)).select(
+    share = F.col("records") / F.lit(total) if total else F.lit(0.0)
+    return per_key.where(share >= min_share).select(
         key, F.col("records").cast("long").alias("records")
     )
