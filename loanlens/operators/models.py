@@ -91,6 +91,61 @@ def fit_pca(train: DataFrame, k: int = DEFAULT_PCA_COMPONENTS, features: str = F
     )
 
 
+@dataclass
+class LogisticFit:
+    """Coefficients and intercept of an L2 logistic regression, scored with native expressions."""
+
+    coefficients: np.ndarray
+    intercept: float
+    newton_steps: int = 0
+
+    def margin_of(self, arr):
+        """w.x + b for an array column `arr` of the predictors."""
+        total = F.lit(float(self.intercept))
+        for i, w in enumerate(self.coefficients):
+            if w != 0.0:
+                total = total + arr[i] * float(w)
+        return total
+
+    def transform(self, df: DataFrame, features: str = FEATURES) -> DataFrame:
+        """Adds `probability`: 1 / (1 + exp(-(w.x + b)))."""
+        with_x = df.withColumn("_x", vector_to_array(F.col(features)))
+        prob = 1.0 / (1.0 + F.exp(-self.margin_of(F.col("_x"))))
+        return with_x.withColumn("probability", prob).drop("_x")
+
+
+# Newton polishing is used up to this many predictors (the Hessian has (d+1)^2 entries).
+MAX_NEWTON_PREDICTORS = 100
+
+
+def _newton_step(train: DataFrame, fit: LogisticFit, c: float, features: str, label: str) -> tuple[np.ndarray, float]:
+    """One Newton step for 0.5|w|^2 + c*sum(log-loss); returns the step and the gradient norm.
+
+    Gradient and Hessian are sums over the training rows computed by one
+    distributed aggregate; only their (d+1)^2 entries reach the driver.
+    """
+    d = len(fit.coefficients)
+    base = train.select(vector_to_array(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
+    scored = base.select("_x", "_y", (1.0 / (1.0 + F.exp(-fit.margin_of(F.col("_x"))))).alias("_p"))
+    x = F.col("_x")
+    resid = F.col("_p") - F.col("_y")
+    w = F.col("_p") * (1.0 - F.col("_p"))
+    xs = [x[i] for i in range(d)] + [F.lit(1.0)]
+    grads = [F.sum(xs[i] * resid).alias(f"g{i}") for i in range(d + 1)]
+    hess = [F.sum(xs[i] * xs[j] * w).alias(f"h{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
+    row = scored.agg(*grads, *hess).first()
+    theta = np.append(fit.coefficients, fit.intercept)
+    reg = np.eye(d + 1)
+    reg[d, d] = 0.0
+    g = reg @ theta + c * np.array([row[f"g{i}"] for i in range(d + 1)])
+    h = np.zeros((d + 1, d + 1))
+    for i in range(d + 1):
+        for j in range(i, d + 1):
+            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
+    step = np.linalg.solve(reg + c * h, g)
+    return step, float(np.linalg.norm(g))
+
+
 def fit_logistic(
     train: DataFrame,
     c: float = DEFAULT_C,
@@ -99,8 +154,15 @@ def fit_logistic(
     n_train: int | None = None,
     max_iter: int = 1000,
     tol: float = 1e-12,
-):
-    """L2 logistic regression with inverse strength `c` on unscaled predictors."""
+    newton_steps: int = 8,
+) -> LogisticFit:
+    """L2 logistic regression with inverse strength `c` on unscaled predictors.
+
+    MLlib's L-BFGS finds the neighbourhood of the optimum; its stopping rule
+    has an absolute gradient floor, so with collinear unscaled predictors it
+    can stop a little short.  A few Newton steps on the exact objective then
+    converge to machine precision.
+    """
     n = n_train if n_train is not None else train.count()
     if n == 0:
         raise ValueError("no training rows")
@@ -115,7 +177,17 @@ def fit_logistic(
         tol=tol,
         family="binomial",
     )
-    return lr.fit(train)
+    model = lr.fit(train)
+    fit = LogisticFit(np.asarray(model.coefficients.toArray(), dtype=float), float(model.intercept))
+    if len(fit.coefficients) > MAX_NEWTON_PREDICTORS:
+        return fit
+    for k in range(newton_steps):
+        step, _ = _newton_step(train, fit, c, features, label)
+        theta = np.append(fit.coefficients, fit.intercept) - step
+        fit = LogisticFit(theta[:-1], float(theta[-1]), k + 1)
+        if np.max(np.abs(step)) <= 1e-12 * max(1.0, float(np.max(np.abs(theta)))):
+            break
+    return fit
 
 
 def fit_boosted_trees(
@@ -145,7 +217,8 @@ def fit_boosted_trees(
 
 def predict(model, df: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:
     """Positive-class probability and 0/1 prediction for each row of `df`."""
-    scored = model.transform(df)
-    return with_class(
-        scored.select(*keep, positive_probability("probability").alias("probability")), threshold
-    )
+    if isinstance(model, LogisticFit):
+        scored = model.transform(df).select(*keep, "probability")
+    else:
+        scored = model.transform(df).select(*keep, positive_probability("probability").alias("probability"))
+    return with_class(scored, threshold)

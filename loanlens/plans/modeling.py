@@ -178,7 +178,7 @@ def logistic_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     d = design(spark, base_dir)
     model = models.fit_logistic(d.train, n_train=d.n_train)
     d.release()
-    coefs = [(name, float(w)) for name, w in zip(d.predictors, model.coefficients.toArray())]
+    coefs = [(name, float(w)) for name, w in zip(d.predictors, model.coefficients)]
     coefs.append(("(intercept)", float(model.intercept)))
     return spark.createDataFrame(coefs, "feature string, coefficient double")
 

@@ -56,8 +56,8 @@ def test_logistic_matches_newton_solution(spark):
     df = spark.createDataFrame([(Vectors.dense(r.tolist()), float(t)) for r, t in zip(x, y)], ["features", "label"])
     model = models.fit_logistic(df, c=10.0)
     want = _newton_logistic(x, y, 10.0)
-    got = np.append(model.coefficients.toArray(), model.intercept)
-    assert got == pytest.approx(want, rel=1e-4, abs=1e-6)
+    got = np.append(model.coefficients, model.intercept)
+    assert got == pytest.approx(want, rel=1e-6, abs=1e-9)
 
 
 def test_boosted_trees_probabilities(spark):
