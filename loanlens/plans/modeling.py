@@ -408,3 +408,19 @@ SELECT 'All Negative', 'test_score', AVG(CASE WHEN label = 0 THEN 1.0 ELSE 0.0 E
 FROM ({JOINED_LOANS_SQL}) WHERE split = 'test'
 UNION ALL SELECT 'All Negative', 'f1', 0.0
 """
+
+CREDIT_SCORE_CUTOFF_SWEEP_SQL = f"""
+WITH t AS (SELECT label, credit_score FROM ({JOINED_LOANS_SQL}) WHERE split = 'test'),
+c AS (SELECT CAST(range AS INTEGER) AS cutoff FROM range(580, 801, 20)),
+k AS (
+  SELECT c.cutoff, COUNT_IF(t.label = 1 AND t.credit_score <= c.cutoff) AS tp,
+         COUNT_IF(t.label = 0 AND t.credit_score <= c.cutoff) AS fp,
+         COUNT_IF(t.label = 1 AND t.credit_score > c.cutoff) AS fn
+  FROM c, t GROUP BY c.cutoff
+)
+SELECT cutoff, tp, fp, fn,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
+FROM k
+"""

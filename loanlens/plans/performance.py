@@ -196,3 +196,71 @@ SELECT CASE WHEN o.original_interest_rate IS NULL THEN 'missing' WHEN o.original
 FROM d JOIN o ON d.loan_sequence_number = o.loan_sequence_number
 GROUP BY 1
 """
+
+BUCKET_SQL = (
+    "CASE WHEN {s} = 'R' THEN 'reo' WHEN " + st.serious_sql("{s}") + " THEN '90+' "
+    "WHEN " + st.lenient_sql("{s}") + " = 2 THEN '60' WHEN " + st.lenient_sql("{s}") + " = 1 THEN '30' ELSE 'current' END"
+)
+MONTH_INDEX_SQL = "(CAST(substr({p}, 1, 4) AS INTEGER) * 12 + CAST(substr({p}, 5, 2) AS INTEGER) - 1)"
+
+
+def _bucket(c: str) -> str:
+    return BUCKET_SQL.replace("{s}", c)
+
+
+def _month(c: str) -> str:
+    return MONTH_INDEX_SQL.replace("{p}", c)
+
+
+DELINQUENCY_ROLL_RATES_SQL = f"""
+WITH d AS ({dedup_sql(["current_loan_delinquency_status"])}),
+r AS (SELECT loan_sequence_number AS l, {_month("monthly_reporting_period")} AS m,
+             {_bucket("current_loan_delinquency_status")} AS b FROM d),
+t AS (SELECT a.b AS from_bucket, n.b AS to_bucket FROM r a JOIN r n ON a.l = n.l AND n.m = a.m + 1)
+SELECT from_bucket, to_bucket, COUNT(*) AS transitions,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_bucket) AS rate
+FROM t GROUP BY from_bucket, to_bucket
+"""
+
+MONTHLY_DELINQUENCY_SUMMARY_SQL = f"""
+WITH d AS ({dedup_sql(["current_loan_delinquency_status", "current_actual_upb"])})
+SELECT monthly_reporting_period, {_bucket("current_loan_delinquency_status")} AS bucket, COUNT(*) AS loans,
+       CAST(SUM(CASE WHEN regexp_full_match(current_actual_upb, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\s*')
+                     THEN CAST(trim(current_actual_upb) AS DECIMAL(38, 10)) ELSE 0 END) AS DOUBLE) AS upb
+FROM d GROUP BY 1, 2
+"""
+
+CURE_AFTER_DEFAULT_SQL = f"""
+WITH d AS ({dedup_sql(["current_loan_delinquency_status"])}),
+r AS (SELECT loan_sequence_number AS l, monthly_reporting_period AS p,
+             {st.serious_sql("current_loan_delinquency_status")} AS serious,
+             TRY_CAST(regexp_extract(current_loan_delinquency_status, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT) = 0 AS cur
+      FROM d),
+f AS (SELECT l, MIN(p) AS first_90_period FROM r WHERE serious GROUP BY l),
+c AS (SELECT f.l, f.first_90_period, MIN(r.p) AS cure_period FROM f JOIN r ON r.l = f.l AND r.cur AND r.p > f.first_90_period
+      GROUP BY f.l, f.first_90_period)
+SELECT l AS loan_sequence_number, first_90_period, cure_period,
+       CAST({_month("cure_period")} - {_month("first_90_period")} AS INTEGER) AS months_to_cure
+FROM c
+"""
+
+MODIFICATION_OUTCOMES_SQL = f"""
+WITH d AS ({dedup_sql(["current_loan_delinquency_status", "zero_balance_code", "modification_flag"])}),
+m AS (SELECT loan_sequence_number AS l, MIN(monthly_reporting_period) AS mod_period FROM d
+      WHERE modification_flag = 'Y' GROUP BY 1)
+SELECT m.l AS loan_sequence_number, m.mod_period,
+       COALESCE(BOOL_OR(d.monthly_reporting_period > m.mod_period AND
+                        ({st.serious_sql("d.current_loan_delinquency_status")} OR {st.adverse_sql("d.zero_balance_code")})), FALSE)
+         AS redefaulted
+FROM m JOIN d ON d.loan_sequence_number = m.l
+GROUP BY m.l, m.mod_period
+"""
+
+LATEST_LOAN_STATUS_SQL = """
+SELECT loan_sequence_number, monthly_reporting_period, current_loan_delinquency_status, current_actual_upb,
+       zero_balance_code, received_at
+FROM monthly_performance
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number
+  ORDER BY monthly_reporting_period DESC, received_at DESC, current_loan_delinquency_status DESC NULLS LAST,
+           current_actual_upb DESC NULLS LAST, zero_balance_code DESC NULLS LAST) = 1
+"""

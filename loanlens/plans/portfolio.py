@@ -84,28 +84,64 @@ def vintage_default_curves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 
-LATEST_LABELLED_LOANS_SQL = f"""
+def latest_labelled_loans_sql(tie_break: list[str]) -> str:
+    """Latest delivery per loan (equal times broken by `tie_break`, highest first) with its label."""
+    order = ", ".join(["delivered_at DESC"] + [f"{c} DESC NULLS LAST" for c in tie_break])
+    return f"""
 WITH labels AS ({DEFAULT_LABELS_SQL}),
 latest AS (
   SELECT * FROM loan_origination WHERE loan_sequence_number IS NOT NULL
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC) = 1
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY {order}) = 1
 )
 SELECT latest.*, labels.label FROM latest JOIN labels ON latest.loan_sequence_number = labels.LOAN_SEQUENCE_NUMBER
 """
 
+
+CREDIT_BAND_SQL = """CASE WHEN credit_score IS NULL OR credit_score NOT BETWEEN 301 AND 850 THEN 'missing'
+            WHEN credit_score <= 619 THEN '301-619' WHEN credit_score <= 659 THEN '620-659'
+            WHEN credit_score <= 699 THEN '660-699' WHEN credit_score <= 739 THEN '700-739'
+            WHEN credit_score <= 779 THEN '740-779' ELSE '780-850' END"""
+
+DTI_BAND_SQL = """CASE WHEN dti IS NULL OR dti = 999 THEN 'missing' WHEN dti <= 20 THEN '0-20'
+            WHEN dti <= 30 THEN '21-30' WHEN dti <= 40 THEN '31-40' WHEN dti <= 50 THEN '41-50' ELSE '51+' END"""
+
+NORMALISED_NAME_SQL = "CASE WHEN {c} IS NULL THEN 'UNKNOWN' ELSE upper(trim(regexp_replace({c}, '\\s+', ' ', 'g'))) END"
+
+
 DEFAULT_RATE_BY_VINTAGE_SQL = f"""
 SELECT substr(first_payment_date, 1, 4) || 'Q' || CAST((CAST(substr(first_payment_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) AS vintage,
        COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
-FROM ({LATEST_LABELLED_LOANS_SQL}) GROUP BY 1
+FROM ({latest_labelled_loans_sql(["first_payment_date"])}) GROUP BY 1
 """
 
 DEFAULT_RATE_BY_CREDIT_BAND_SQL = f"""
-SELECT CASE WHEN credit_score IS NULL OR credit_score NOT BETWEEN 301 AND 850 THEN 'missing'
-            WHEN credit_score <= 619 THEN '301-619' WHEN credit_score <= 659 THEN '620-659'
-            WHEN credit_score <= 699 THEN '660-699' WHEN credit_score <= 739 THEN '700-739'
-            WHEN credit_score <= 779 THEN '740-779' ELSE '780-850' END AS band,
+SELECT {CREDIT_BAND_SQL} AS band,
        COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
-FROM ({LATEST_LABELLED_LOANS_SQL}) GROUP BY 1
+FROM ({latest_labelled_loans_sql(["credit_score"])}) GROUP BY 1
+"""
+
+DEFAULT_RATE_SCORE_DTI_GRID_SQL = f"""
+WITH b AS (
+  SELECT {CREDIT_BAND_SQL} AS band, {DTI_BAND_SQL} AS dti_band, label
+  FROM ({latest_labelled_loans_sql(["credit_score", "dti"])})
+)
+SELECT COALESCE(band, 'all') AS band, COALESCE(dti_band, 'all') AS dti_band, COUNT(*) AS loans,
+       COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
+FROM b GROUP BY CUBE (band, dti_band)
+"""
+
+SELLER_DEFAULT_RATES_SQL = f"""
+SELECT {NORMALISED_NAME_SQL.replace("{c}", "seller_name")} AS seller, COUNT(*) AS loans,
+       COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
+FROM ({latest_labelled_loans_sql(["seller_name"])}) GROUP BY 1
+"""
+
+DEFAULT_RATE_BY_REGION_SQL = f"""
+WITH l AS (SELECT upper(trim(property_state)) AS code, label FROM ({latest_labelled_loans_sql(["property_state"])}))
+SELECT CASE WHEN s.state_code IS NULL THEN 'unknown' ELSE COALESCE(s.census_region, 'none') END AS census_region,
+       l.code AS state_code, COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults, COUNT_IF(label = 1) / COUNT(*) AS default_rate
+FROM l LEFT JOIN state_codes s ON l.code = s.state_code
+GROUP BY 1, 2
 """
 
 ORPHAN_PERFORMANCE_LOANS_SQL = """
@@ -124,18 +160,10 @@ GROUP BY loan_sequence_number
 """
 
 SERVICER_TRANSFER_DEFAULT_RATES_SQL = f"""
-WITH labels AS ({DEFAULT_LABELS_SQL}),
-latest AS (
-  SELECT * FROM loan_origination WHERE loan_sequence_number IS NOT NULL
-  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number
-                             ORDER BY delivered_at DESC, seller_name DESC NULLS LAST, servicer_name DESC NULLS LAST) = 1
-),
-l AS (SELECT latest.*, labels.label FROM latest JOIN labels ON latest.loan_sequence_number = labels.LOAN_SEQUENCE_NUMBER),
-n AS (
-  SELECT CASE WHEN seller_name IS NULL THEN 'UNKNOWN' ELSE upper(trim(regexp_replace(seller_name, '\\s+', ' ', 'g'))) END AS seller,
-         CASE WHEN servicer_name IS NULL THEN 'UNKNOWN' ELSE upper(trim(regexp_replace(servicer_name, '\\s+', ' ', 'g'))) END AS servicer,
-         label
-  FROM l
+WITH n AS (
+  SELECT {NORMALISED_NAME_SQL.replace("{c}", "seller_name")} AS seller,
+         {NORMALISED_NAME_SQL.replace("{c}", "servicer_name")} AS servicer, label
+  FROM ({latest_labelled_loans_sql(["seller_name", "servicer_name"])})
 )
 SELECT seller, servicer, seller <> servicer AS transferred, COUNT(*) AS loans, COUNT_IF(label = 1) AS defaults,
        COUNT_IF(label = 1) / COUNT(*) AS default_rate
