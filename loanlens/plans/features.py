@@ -179,3 +179,19 @@ SELECT column_name, level, COUNT(*) AS rows,
        CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY level) AS INTEGER) AS position
 FROM stacked WHERE level IS NOT NULL GROUP BY column_name, level
 """
+
+CATEGORY_LEVEL_DRIFT_BY_VINTAGE_SQL = f"""
+WITH kept AS (
+  SELECT substr(first_payment_date, 1, 4) || 'Q' || CAST((CAST(substr(first_payment_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) AS vintage,
+         occupancy_status, channel, loan_purpose
+  FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
+),
+stacked AS (
+  SELECT vintage, 'OCCUPANCY_STATUS' AS column_name, occupancy_status AS level FROM kept
+  UNION ALL SELECT vintage, 'CHANNEL', channel FROM kept
+  UNION ALL SELECT vintage, 'LOAN_PURPOSE', loan_purpose FROM kept
+)
+SELECT vintage, column_name, level, COUNT(*) AS rows,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY vintage, column_name) AS share
+FROM stacked WHERE level IS NOT NULL GROUP BY vintage, column_name, level
+"""

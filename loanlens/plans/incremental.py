@@ -142,3 +142,16 @@ def incremental_feature_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
             state.apply(month, feature_state(month_batch(orig, month)), merge)
     out = [f.name for f in FEATURE_STATE_SCHEMA.fields if f.name not in ("delivered_at", "valid")]
     return state.current().where("valid").select(*out, "delivered_at")
+
+
+# Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
+def _latest_delivery_sql(columns: list[str]) -> str:
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in (LOAN, "delivered_at"))
+    return f"""
+SELECT {", ".join(columns)} FROM loan_origination WHERE loan_sequence_number IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC, {ties}) = 1
+"""
+
+
+CURRENT_ORIGINATION_SNAPSHOT_SQL = _latest_delivery_sql(CLEAN_COLUMNS)
+ORIGINATION_DELIVERY_UPSERT_SQL = _latest_delivery_sql(UPSERT_COLUMNS)

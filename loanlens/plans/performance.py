@@ -24,6 +24,9 @@ def _reduced(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFram
     return history.dedup(_perf(spark, base_dir), [*columns, "received_at"])
 
 
+DEDUP_OUTPUT_COLUMNS = history.DEDUP_COLUMNS
+
+
 def performance_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.dedup(_perf(spark, base_dir), history.DEDUP_COLUMNS).select(
         history.LOAN, *history.DEDUP_COLUMNS
@@ -264,3 +267,8 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number
   ORDER BY monthly_reporting_period DESC, received_at DESC, current_loan_delinquency_status DESC NULLS LAST,
            current_actual_upb DESC NULLS LAST, zero_balance_code DESC NULLS LAST) = 1
 """
+
+PERFORMANCE_DEDUP_SQL = f"""
+SELECT loan_sequence_number, {", ".join(DEDUP_OUTPUT_COLUMNS)}
+FROM ({dedup_sql(["current_actual_upb", "current_loan_delinquency_status", "loan_age", "zero_balance_code"])})
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens import schema
+from loanlens.functions import status as st
+from loanlens.plans import performance
 from loanlens.operators.upsert import VersionedTable
 from loanlens.sources import tables, workspace
 from loanlens.streaming import jobs, source
@@ -77,3 +79,44 @@ def streaming_delinquency_by_receipt_window(
     if query.exception() is not None:
         raise query.exception()
     return jobs.windows_summary(table.current())
+
+
+# Equivalent SQL (DuckDB dialect) over the raw table: what each job holds after the whole stream.
+STREAMING_PERFORMANCE_DEDUP_SQL = """
+SELECT loan_sequence_number, monthly_reporting_period, current_loan_delinquency_status, zero_balance_code, received_at
+FROM monthly_performance
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period
+  ORDER BY received_at DESC, current_loan_delinquency_status DESC NULLS LAST, zero_balance_code DESC NULLS LAST) = 1
+"""
+
+STREAMING_DEFAULT_ALERTS_SQL = f"""
+WITH bad AS (
+  SELECT loan_sequence_number, received_at, monthly_reporting_period FROM monthly_performance
+  WHERE {st.serious_sql("current_loan_delinquency_status")} OR {st.adverse_sql("zero_balance_code")}
+)
+SELECT loan_sequence_number, received_at AS alert_received_at, monthly_reporting_period AS alert_period FROM bad
+QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY received_at, monthly_reporting_period) = 1
+"""
+
+STREAMING_MONTHLY_STATUS_COUNTS_SQL = f"""
+WITH r AS (
+  SELECT monthly_reporting_period AS p, {performance.BUCKET_SQL.replace("{s}", "current_loan_delinquency_status")} AS bucket,
+         epoch_us(received_at) AS t,
+         epoch_us(make_timestamp(
+            CAST(substr(monthly_reporting_period, 1, 4) AS BIGINT) + CASE WHEN substr(monthly_reporting_period, 5, 2) = '12' THEN 1 ELSE 0 END,
+            CASE WHEN substr(monthly_reporting_period, 5, 2) = '12' THEN 1 ELSE CAST(substr(monthly_reporting_period, 5, 2) AS BIGINT) + 1 END,
+            1, 0, 0, 0)) + 90 * 86400000000 AS deadline
+  FROM monthly_performance
+)
+SELECT p AS monthly_reporting_period, bucket, COUNT(*) AS records FROM r WHERE t <= deadline GROUP BY 1, 2
+"""
+
+STREAMING_DELINQUENCY_BY_RECEIPT_WINDOW_SQL = f"""
+WITH r AS (
+  SELECT loan_sequence_number, (epoch_us(received_at) // 604800000000) * 604800000000 AS w
+  FROM monthly_performance WHERE {st.serious_sql("current_loan_delinquency_status")}
+)
+SELECT make_timestamp(w) AS window_start, make_timestamp(w + 604800000000) AS window_end,
+       COUNT(*) AS records, COUNT(DISTINCT loan_sequence_number) AS loans
+FROM r GROUP BY w
+"""
