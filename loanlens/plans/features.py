@@ -195,3 +195,33 @@ SELECT vintage, column_name, level, COUNT(*) AS rows,
        COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY vintage, column_name) AS share
 FROM stacked WHERE level IS NOT NULL GROUP BY vintage, column_name, level
 """
+
+# Nominal levels present in the delivered origination data, used by the equivalent SQL of the
+# feature table (the Spark job learns them from the data).
+DELIVERED_LEVELS = {
+    "OCCUPANCY_STATUS": ["I", "P", "S"],
+    "CHANNEL": ["B", "C", "R", "T"],
+    "LOAN_PURPOSE": ["C", "N", "P"],
+}
+
+ONE_HOT_SQL = ",\n  ".join(
+    f"CAST(COALESCE({c.lower()} = '{v}', FALSE) AS BIGINT) AS {c}_{v}" for c, vs in DELIVERED_LEVELS.items() for v in vs
+)
+
+FEATURE_TABLE_SQL = f"""
+SELECT CAST((credit_score - 301) / 549.0 AS FLOAT) AS CREDIT_SCORE,
+  CAST(COALESCE(first_time_homebuyer_flag = 'Y', FALSE) AS INTEGER) AS FIRST_TIME_HOMEBUYER_FLAG,
+  number_of_units AS NUMBER_OF_UNITS, dti AS DTI, original_interest_rate AS ORIGINAL_INTEREST_RATE,
+  loan_sequence_number AS LOAN_SEQUENCE_NUMBER, original_loan_term AS ORIGINAL_LOAN_TERM,
+  CAST(COALESCE(harp_indicator = 'Y', FALSE) AS INTEGER) AS HARP_INDICATOR,
+  {ONE_HOT_SQL},
+  ln(1 + original_interest_rate / 100) * original_loan_term AS LOG_RATE_PROD_TERM,
+  CASE WHEN original_upb > 0 THEN ln(original_upb) END AS ORIGINAL_UPB
+FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
+"""
+
+ONE_HOT_ENCODING_SQL = f"""
+SELECT loan_sequence_number AS LOAN_SEQUENCE_NUMBER,
+  {ONE_HOT_SQL}
+FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
+"""

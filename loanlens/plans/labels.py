@@ -111,3 +111,11 @@ SELECT f.loan_sequence_number, f.default_period, MIN(b.age) AS months_to_default
 FROM first f JOIN bad b ON b.loan_sequence_number = f.loan_sequence_number AND b.p = f.default_period
 GROUP BY f.loan_sequence_number, f.default_period
 """
+
+LOAN_STATUS_SETS_SQL = f"""
+SELECT loan_sequence_number AS LOAN_SEQUENCE_NUMBER,
+       COALESCE(list_sort(list(DISTINCT {_S}) FILTER (WHERE {_S} IS NOT NULL)), []) AS statuses,
+       COALESCE(list_sort(list(DISTINCT {_Z}) FILTER (WHERE {_Z} IS NOT NULL)), []) AS codes
+FROM monthly_performance
+GROUP BY loan_sequence_number
+"""

@@ -18,7 +18,7 @@ from loanlens.operators import dataset, features, metrics, models
 from loanlens.operators.ranking import with_row_index
 from loanlens.operators.reports import MetricsTable
 from loanlens.plans import common
-from loanlens.plans.features import VALID_ORIGINATION_SQL, run_feature_job
+from loanlens.plans.features import DELIVERED_LEVELS, FEATURE_TABLE_SQL, VALID_ORIGINATION_SQL, run_feature_job
 from loanlens.plans.labels import DEFAULT_LABELS_SQL, run_label_job
 from loanlens.sources import parquet, tables, workspace
 
@@ -424,3 +424,27 @@ SELECT cutoff, tp, fp, fn,
        CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
 FROM k
 """
+
+_ONE_HOT_NAMES = [f"{c}_{v}" for c, vs in DELIVERED_LEVELS.items() for v in vs]
+_PREDICTORS_SQL = [
+    "CREDIT_SCORE", "FIRST_TIME_HOMEBUYER_FLAG", "NUMBER_OF_UNITS", "DTI", "ORIGINAL_INTEREST_RATE",
+    "ORIGINAL_LOAN_TERM", *_ONE_HOT_NAMES, "LOG_RATE_PROD_TERM", "ORIGINAL_UPB",
+]
+
+TRAINING_TABLE_SQL = f"""
+WITH labels AS ({DEFAULT_LABELS_SQL}), f AS ({FEATURE_TABLE_SQL})
+SELECT f.LOAN_SEQUENCE_NUMBER, l.label,
+       CASE WHEN CAST('0x' || substr(md5('42:' || f.LOAN_SEQUENCE_NUMBER), 1, 8) AS BIGINT) % 10000 < 3000
+            THEN 'test' ELSE 'train' END AS split,
+       f.CREDIT_SCORE, f.FIRST_TIME_HOMEBUYER_FLAG, f.NUMBER_OF_UNITS, f.DTI, f.ORIGINAL_INTEREST_RATE,
+       f.ORIGINAL_LOAN_TERM, f.HARP_INDICATOR, {", ".join("f." + c for c in _ONE_HOT_NAMES)},
+       f.LOG_RATE_PROD_TERM, f.ORIGINAL_UPB
+FROM f JOIN labels l ON f.LOAN_SEQUENCE_NUMBER = l.LOAN_SEQUENCE_NUMBER
+"""
+
+DESIGN_MATRIX_SQL = f"""
+SELECT LOAN_SEQUENCE_NUMBER, split, label,
+       [{", ".join(f"CAST({c} AS DOUBLE)" for c in _PREDICTORS_SQL)}] AS features
+FROM ({TRAINING_TABLE_SQL})
+WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in _PREDICTORS_SQL)}
+"""

@@ -272,3 +272,7 @@ PERFORMANCE_DEDUP_SQL = f"""
 SELECT loan_sequence_number, {", ".join(DEDUP_OUTPUT_COLUMNS)}
 FROM ({dedup_sql(["current_actual_upb", "current_loan_delinquency_status", "loan_age", "zero_balance_code"])})
 """
+
+PERFORMANCE_PARQUET_ARCHIVE_SQL = f"""
+SELECT {", ".join(ARCHIVE_COLUMNS)} FROM monthly_performance WHERE starts_with(monthly_reporting_period, '2012')
+"""
