@@ -225,3 +225,16 @@ SELECT loan_sequence_number AS LOAN_SEQUENCE_NUMBER,
   {ONE_HOT_SQL}
 FROM loan_origination WHERE {VALID_ORIGINATION_SQL}
 """
+
+_FEATURE_COLUMNS = [
+    "CREDIT_SCORE", "FIRST_TIME_HOMEBUYER_FLAG", "NUMBER_OF_UNITS", "DTI", "ORIGINAL_INTEREST_RATE",
+    "ORIGINAL_LOAN_TERM", "HARP_INDICATOR", *[f"{c}_{v}" for c, vs in DELIVERED_LEVELS.items() for v in vs],
+    "LOG_RATE_PROD_TERM", "ORIGINAL_UPB",
+]
+
+FEATURE_PROFILE_SQL = "WITH f AS (" + FEATURE_TABLE_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, COUNT({c}) AS non_null, MIN(CAST({c} AS DOUBLE)) AS min_value, "
+    f"MAX(CAST({c} AS DOUBLE)) AS max_value, AVG(CAST({c} AS DOUBLE)) AS mean_value, "
+    f"STDDEV_SAMP(CAST({c} AS DOUBLE)) AS stddev FROM f"
+    for c in _FEATURE_COLUMNS
+)

@@ -448,3 +448,16 @@ SELECT LOAN_SEQUENCE_NUMBER, split, label,
 FROM ({TRAINING_TABLE_SQL})
 WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in _PREDICTORS_SQL)}
 """
+
+RULE_METRICS_REPORT_SQL = f"""
+WITH t AS (SELECT split, label, CAST(credit_score <= 660 AS INTEGER) AS p FROM ({JOINED_LOANS_SQL}))
+SELECT 'Score Rule' AS model, 'train_score' AS metric, AVG(CASE WHEN p = label THEN 1.0 ELSE 0.0 END) AS value
+FROM t WHERE split = 'train' HAVING COUNT(*) > 0
+UNION ALL
+SELECT 'Score Rule', 'test_score', AVG(CASE WHEN p = label THEN 1.0 ELSE 0.0 END) FROM t WHERE split = 'test' HAVING COUNT(*) > 0
+UNION ALL
+SELECT 'Score Rule', 'f1', CASE WHEN 2 * COUNT_IF(label = 1 AND p = 1) + COUNT_IF(label = 0 AND p = 1) + COUNT_IF(label = 1 AND p = 0) = 0
+  THEN 0.0 ELSE 2.0 * COUNT_IF(label = 1 AND p = 1) /
+  (2 * COUNT_IF(label = 1 AND p = 1) + COUNT_IF(label = 0 AND p = 1) + COUNT_IF(label = 1 AND p = 0)) END
+FROM t WHERE split = 'test'
+"""

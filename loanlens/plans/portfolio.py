@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import periods
 from loanlens.operators import history, labels, portfolio
 from loanlens.plans.common import label_table
-from loanlens.plans.labels import DEFAULT_LABELS_SQL
+from loanlens.plans.labels import DEFAULT_LABELS_SQL, FIRST_DEFAULT_MONTH_SQL
 from loanlens.sources import tables
 
 LOAN = "loan_sequence_number"
@@ -169,3 +169,28 @@ SELECT seller, servicer, seller <> servicer AS transferred, COUNT(*) AS loans, C
        COUNT_IF(label = 1) / COUNT(*) AS default_rate
 FROM n GROUP BY seller, servicer
 """
+
+VINTAGE_DEFAULT_CURVES_SQL = f"""
+WITH latest AS (
+  SELECT loan_sequence_number, first_payment_date FROM loan_origination WHERE loan_sequence_number IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC, first_payment_date DESC NULLS LAST) = 1
+),
+loans AS (
+  SELECT l.loan_sequence_number, l.first_payment_date,
+         substr(first_payment_date, 1, 4) || 'Q' || CAST((CAST(substr(first_payment_date, 5, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) AS vintage
+  FROM latest l WHERE l.loan_sequence_number IN (SELECT loan_sequence_number FROM monthly_performance)
+),
+firsts AS ({FIRST_DEFAULT_MONTH_SQL}),
+ages AS (
+  SELECT loans.vintage,
+         CAST(CAST(substr(default_period, 1, 4) AS INTEGER) * 12 + CAST(substr(default_period, 5, 2) AS INTEGER)
+            - CAST(substr(first_payment_date, 1, 4) AS INTEGER) * 12 - CAST(substr(first_payment_date, 5, 2) AS INTEGER) AS INTEGER) AS a
+  FROM firsts JOIN loans ON firsts.loan_sequence_number = loans.loan_sequence_number
+),
+sizes AS (SELECT vintage, COUNT(*) AS n FROM loans GROUP BY vintage),
+grid AS (SELECT vintage, CAST(generate_series AS INTEGER) AS age FROM (SELECT vintage, MAX(a) AS m FROM ages GROUP BY vintage),
+         generate_series(0, m) WHERE m >= 0)
+SELECT g.vintage, g.age, CAST((SELECT COUNT(*) FROM ages WHERE ages.vintage = g.vintage AND ages.a <= g.age) AS BIGINT) AS cumulative_defaults,
+       (SELECT COUNT(*) FROM ages WHERE ages.vintage = g.vintage AND ages.a <= g.age) / s.n AS cumulative_rate
+FROM grid g JOIN sizes s ON g.vintage = s.vintage
+"""
