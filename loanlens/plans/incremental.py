@@ -18,7 +18,7 @@ from loanlens.functions import features as fx
 from loanlens.operators import cleaning, labels
 from loanlens.operators.latest import latest_by
 from loanlens.operators.upsert import VersionedTable, merge_labels, merge_latest
-from loanlens.plans.features import CLEAN_COLUMNS
+from loanlens.plans.features import CLEAN_COLUMNS, VALID_ORIGINATION_SQL
 from loanlens.sources import tables, workspace
 
 LOAN = "loan_sequence_number"
@@ -155,3 +155,28 @@ QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_
 
 CURRENT_ORIGINATION_SNAPSHOT_SQL = _latest_delivery_sql(CLEAN_COLUMNS)
 ORIGINATION_DELIVERY_UPSERT_SQL = _latest_delivery_sql(UPSERT_COLUMNS)
+
+INCREMENTAL_FEATURE_UPSERT_SQL = f"""
+WITH s AS (
+  SELECT loan_sequence_number AS LOAN_SEQUENCE_NUMBER, delivered_at,
+         COALESCE({VALID_ORIGINATION_SQL}, FALSE) AS valid,
+         CAST((credit_score - 301) / 549.0 AS FLOAT) AS CREDIT_SCORE,
+         CAST(COALESCE(first_time_homebuyer_flag = 'Y', FALSE) AS INTEGER) AS FIRST_TIME_HOMEBUYER_FLAG,
+         number_of_units AS NUMBER_OF_UNITS, dti AS DTI, original_interest_rate AS ORIGINAL_INTEREST_RATE,
+         original_loan_term AS ORIGINAL_LOAN_TERM,
+         CAST(COALESCE(harp_indicator = 'Y', FALSE) AS INTEGER) AS HARP_INDICATOR,
+         occupancy_status AS OCCUPANCY_STATUS, channel AS CHANNEL, loan_purpose AS LOAN_PURPOSE,
+         ln(1 + original_interest_rate / 100) * original_loan_term AS LOG_RATE_PROD_TERM,
+         CASE WHEN original_upb > 0 THEN ln(original_upb) END AS ORIGINAL_UPB
+  FROM loan_origination WHERE loan_sequence_number IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY loan_sequence_number ORDER BY delivered_at DESC, valid DESC,
+    CREDIT_SCORE DESC NULLS LAST, FIRST_TIME_HOMEBUYER_FLAG DESC, NUMBER_OF_UNITS DESC NULLS LAST, DTI DESC NULLS LAST,
+    ORIGINAL_INTEREST_RATE DESC NULLS LAST, ORIGINAL_LOAN_TERM DESC NULLS LAST, HARP_INDICATOR DESC,
+    OCCUPANCY_STATUS DESC NULLS LAST, CHANNEL DESC NULLS LAST, LOAN_PURPOSE DESC NULLS LAST,
+    LOG_RATE_PROD_TERM DESC NULLS LAST, ORIGINAL_UPB DESC NULLS LAST) = 1
+)
+SELECT LOAN_SEQUENCE_NUMBER, CREDIT_SCORE, FIRST_TIME_HOMEBUYER_FLAG, NUMBER_OF_UNITS, DTI, ORIGINAL_INTEREST_RATE,
+       ORIGINAL_LOAN_TERM, HARP_INDICATOR, OCCUPANCY_STATUS, CHANNEL, LOAN_PURPOSE, LOG_RATE_PROD_TERM, ORIGINAL_UPB,
+       delivered_at
+FROM s WHERE valid
+"""
