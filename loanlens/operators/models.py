@@ -116,6 +116,8 @@ class LogisticFit:
 
 # Newton polishing is used up to this many predictors (the Hessian has (d+1)^2 entries).
 MAX_NEWTON_PREDICTORS = 100
+# Relative tolerance of the L-BFGS start when Newton steps follow.
+LBFGS_TOL_BEFORE_NEWTON = 1e-7
 
 
 def _newton_step(train: DataFrame, fit: LogisticFit, c: float, features: str, label: str) -> tuple[np.ndarray, float]:
@@ -166,6 +168,8 @@ def fit_logistic(
     n = n_train if n_train is not None else train.count()
     if n == 0:
         raise ValueError("no training rows")
+    d = train.select(features).first()[0].size
+    polish = newton_steps > 0 and d <= MAX_NEWTON_PREDICTORS
     lr = LogisticRegression(
         featuresCol=features,
         labelCol=label,
@@ -174,12 +178,13 @@ def fit_logistic(
         standardization=False,
         fitIntercept=True,
         maxIter=max_iter,
-        tol=tol,
+        # With Newton polishing L-BFGS only needs to get close.
+        tol=max(tol, LBFGS_TOL_BEFORE_NEWTON) if polish else tol,
         family="binomial",
     )
     model = lr.fit(train)
     fit = LogisticFit(np.asarray(model.coefficients.toArray(), dtype=float), float(model.intercept))
-    if len(fit.coefficients) > MAX_NEWTON_PREDICTORS:
+    if not polish:
         return fit
     for k in range(newton_steps):
         step, _ = _newton_step(train, fit, c, features, label)
