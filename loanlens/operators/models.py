@@ -187,7 +187,13 @@ def fit_logistic(
     if not polish:
         return fit
     for k in range(newton_steps):
-        step, _ = _newton_step(train, fit, c, features, label)
+        try:
+            step, _ = _newton_step(train, fit, c, features, label)
+        except np.linalg.LinAlgError:
+            # Saturated probabilities leave no curvature along some direction; keep the current fit.
+            break
+        if not np.all(np.isfinite(step)):
+            break
         theta = np.append(fit.coefficients, fit.intercept) - step
         fit = LogisticFit(theta[:-1], float(theta[-1]), k + 1)
         if np.max(np.abs(step)) <= 1e-12 * max(1.0, float(np.max(np.abs(theta)))):

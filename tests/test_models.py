@@ -79,3 +79,12 @@ def test_row_index_is_a_global_order(spark):
     want = sorted(rows)
     assert [g[0] for g in got] == list(range(500))
     assert [(g[1], g[2]) for g in got] == want
+
+
+def test_logistic_on_separable_rows_still_fits(spark):
+    rows = [(Vectors.dense([float(i), 1.0]), 1.0 if i >= 5 else 0.0) for i in range(10)]
+    df = spark.createDataFrame(rows, ["features", "label"])
+    fit = models.fit_logistic(df, c=1e6)
+    preds = models.predict(fit, df, ["label"]).collect()
+    assert all(np.isfinite(r["probability"]) and 0.0 <= r["probability"] <= 1.0 for r in preds)
+    assert sum(r["prediction"] == r["label"] for r in preds) == len(rows)
