@@ -73,3 +73,34 @@ def test_receipt_slices_are_bounded_and_cover_everything(spark, sf_small):
     assert n == len(slices)
     staged = spark.read.parquet(folder)
     assert staged.count() == perf.count()
+
+
+def test_feature_state_drops_loan_when_latest_delivery_fails(spark):
+    import datetime as dt
+
+    from loanlens.operators.latest import latest_by
+
+    cols = (
+        "loan_sequence_number string, credit_score long, first_time_homebuyer_flag string, number_of_units long, "
+        "occupancy_status string, dti long, original_upb long, original_interest_rate double, channel string, "
+        "loan_purpose string, original_loan_term long, harp_indicator string, delivered_at timestamp"
+    )
+    t0, t1 = dt.datetime(2010, 1, 5), dt.datetime(2010, 2, 5)
+    batch1 = spark.createDataFrame(
+        [("A", 700, "N", 1, "P", 30, 100000, 5.0, "R", "P", 360, None, t0),
+         ("B", 720, "N", 1, "P", 30, 100000, 5.0, "R", "P", 360, None, t0)], cols)
+    # B is re-delivered with the DTI sentinel, so it fails cleaning and must leave the table.
+    batch2 = spark.createDataFrame(
+        [("B", 720, "N", 1, "P", 999, 100000, 5.0, "R", "P", 360, None, t1),
+         ("A", 650, "N", 1, "P", 30, 100000, 5.0, "R", "P", 360, None, t0 - dt.timedelta(days=1))], cols)
+    table = VersionedTable(spark, workspace.new_run_dir(spark, "test-feature-state"), incremental.FEATURE_STATE_SCHEMA)
+
+    def merge(stored, batch):
+        both = stored.unionByName(batch.select(stored.columns))
+        return latest_by(both, ["LOAN_SEQUENCE_NUMBER"], "delivered_at", [c for c in stored.columns if c != "LOAN_SEQUENCE_NUMBER"])
+
+    table.apply("m1", incremental.feature_state(batch1), merge)
+    table.apply("m2", incremental.feature_state(batch2), merge)
+    kept = {r["LOAN_SEQUENCE_NUMBER"]: r for r in table.current().where("valid").collect()}
+    assert set(kept) == {"A"}
+    assert abs(kept["A"]["CREDIT_SCORE"] - (700 - 301) / 549) < 1e-6
