@@ -104,3 +104,28 @@ def test_feature_state_drops_loan_when_latest_delivery_fails(spark):
     kept = {r["LOAN_SEQUENCE_NUMBER"]: r for r in table.current().where("valid").collect()}
     assert set(kept) == {"A"}
     assert abs(kept["A"]["CREDIT_SCORE"] - (700 - 301) / 549) < 1e-6
+
+
+def test_status_counts_reject_late_records_and_finalise_months(spark):
+    import datetime as dt
+
+    from loanlens.streaming import jobs
+
+    cols = "loan_sequence_number string, monthly_reporting_period string, current_loan_delinquency_status string, received_at timestamp"
+    # 201001's deadline is 2010-02-01 plus 90 days = 2010-05-02.
+    b0 = spark.createDataFrame(
+        [("A", "201001", "0", dt.datetime(2010, 2, 10)), ("B", "201001", "1", dt.datetime(2010, 5, 2))], cols)
+    b1 = spark.createDataFrame(
+        [("C", "201001", "0", dt.datetime(2010, 5, 3)), ("A", "201004", "3", dt.datetime(2010, 5, 20))], cols)
+    run = workspace.new_run_dir(spark, "test-status-counts")
+    table = VersionedTable(spark, f"{run}/counts", jobs.COUNT_SCHEMA)
+    rejected = VersionedTable(spark, f"{run}/late", b0.schema)
+    on_batch = jobs.status_count_batch(table, rejected)
+    on_batch(b0, 0)
+    first = {(r[0], r[1]): r["finalised"] for r in table.current().collect()}
+    assert first == {("201001", "current"): False, ("201001", "30"): False}
+    on_batch(b1, 1)
+    on_batch(b1, 1)
+    got = {(r[0], r[1]): (r["records"], r["finalised"]) for r in table.current().collect()}
+    assert got == {("201001", "current"): (1, True), ("201001", "30"): (1, True), ("201004", "90+"): (1, False)}
+    assert [r["loan_sequence_number"] for r in rejected.current().collect()] == ["C"]
