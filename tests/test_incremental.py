@@ -129,3 +129,26 @@ def test_status_counts_reject_late_records_and_finalise_months(spark):
     got = {(r[0], r[1]): (r["records"], r["finalised"]) for r in table.current().collect()}
     assert got == {("201001", "current"): (1, True), ("201001", "30"): (1, True), ("201004", "90+"): (1, False)}
     assert [r["loan_sequence_number"] for r in rejected.current().collect()] == ["C"]
+
+
+def test_alert_stream_restart_adds_nothing(spark, sf_small):
+    from loanlens.streaming import jobs, source
+
+    perf = spark.read.parquet(os.path.join(sf_small, "monthly_performance.parquet"))
+    run = workspace.new_run_dir(spark, "test-alert-restart")
+    source.stage_history(perf, f"{run}/incoming", max_rows_per_slice=2000)
+    table = VersionedTable(spark, f"{run}/alerts", jobs.ALERT_SCHEMA)
+
+    def run_once():
+        stream = source.read_stream(spark, f"{run}/incoming", perf.schema)
+        jobs.run(stream, jobs.apply_each_batch(table, jobs.merge_alerts), f"{run}/checkpoint")
+
+    run_once()
+    first = sorted(spark_rows(table.current()))
+    versions = len(table.applied())
+    restarted = VersionedTable(spark, f"{run}/alerts", jobs.ALERT_SCHEMA)
+    table = restarted
+    run_once()
+    assert sorted(spark_rows(table.current())) == first
+    assert len(table.applied()) == versions
+    assert len({r[0] for r in first}) == len(first)
