@@ -36,3 +36,18 @@ def free_name(df: DataFrame, name: str) -> str:
 def learning_row(key: Column, folds: int, held_out: int) -> Column:
     """False for rows of the held-out fold: crc32 of the key as text, modulo `folds`."""
     return F.crc32(key.cast("string").cast("binary")) % folds != held_out
+
+
+FILTER_BUCKETS = 1 << 20
+
+
+def split_by_keys(df: DataFrame, keys: list[str], named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of `df` that may have a key in `named`, and rows that surely have none.
+
+    Keys are compared by hash bucket.  There are FILTER_BUCKETS buckets at most, so the table that says
+    which are in use is small enough to broadcast whatever the size of `named`.  It spares the
+    second part a shuffle before an exact join of the first.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BUCKETS)).cast("int")
+    used = F.broadcast(named.select(bucket.alias("used_bucket")).distinct())
+    return df.join(used, bucket == F.col("used_bucket"), "left_semi"), df.join(used, bucket == F.col("used_bucket"), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.llm.common import documents, free_name, stored
+from loanlens.llm.common import documents, free_name, split_by_keys, stored
 from loanlens.llm.textarrays import LOWER, SPACE, SpanHasher, TextSlice, mix64, slices
 
 MIN_LINE_CHARS = 10
@@ -218,7 +218,6 @@ def dedup_lines(docs: DataFrame) -> tuple[DataFrame, str]:
     blocks = stored(line_blocks(docs, n_shards), "line-blocks")
     repeated = repeated_lines(blocks, build_index(blocks), n_shards)
     name, drops = free_name(docs, "lines"), free_name(docs, "drops")
-    repeated = repeated.select(F.col("doc_id").alias(f"{drops}_id"), F.col("hashes").alias(drops))
     counts = T.StructType([T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     columns_out = [*docs.columns, name]
     at = [c.lower() for c in docs.columns].index("text")
@@ -247,7 +246,12 @@ def dedup_lines(docs: DataFrame) -> tuple[DataFrame, str]:
             lines = pa.StructArray.from_arrays([pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], names=counts.names)
             yield pa.RecordBatch.from_arrays([*columns, lines], names=columns_out)
 
-    joined = docs.join(repeated, F.coalesce(docs["doc_id"].cast("long"), F.lit(int(_LAST_ID))) == F.col(f"{drops}_id"), "left").drop(f"{drops}_id")
+    key = free_name(docs, "line_key")
+    rows = docs.withColumn(key, F.coalesce(docs["doc_id"].cast("long"), F.lit(int(_LAST_ID))))
+    repeated = stored(repeated.toDF(key, drops), "repeated-lines")
+    near, clean = split_by_keys(rows, [key], repeated)
+    near = near.join(repeated, key, "left").select(*docs.columns, drops)
+    joined = near.unionByName(clean.select(*docs.columns, F.lit(None).cast("array<binary>").alias(drops)))
     return joined.mapInArrow(remove, T.StructType([*docs.schema.fields, T.StructField(name, counts)])), name
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import documents, free_name, stored
+from loanlens.llm.common import documents, free_name, split_by_keys, stored
 from loanlens.llm.components import connected_components
 from loanlens.llm.textarrays import LOWER, SpanHasher, TextSlice, mix64, slices
 
@@ -28,7 +28,6 @@ SKETCH_SIZE = 32
 # Two sets with 80% in common share fewer than 10 of 32 sketch values once in 10^9 cases.
 MIN_SHARED = 10
 MAX_COMMON_VALUES = 10_000
-FILTER_BUCKETS = 1 << 20
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
 
@@ -134,10 +133,7 @@ def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`id` and packed shingle set of the documents named by `ids`.
-
-    A table of hash buckets, which has FILTER_BUCKETS rows at most, first turns most other texts away.
-    """
+    """`id` and packed shingle set of the documents named by `ids`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,16 +142,15 @@ def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 packed = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(s.first, len(s)), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
-    bucket = F.pmod(F.xxhash64("id"), F.lit(FILTER_BUCKETS))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), "text")
-    near = texts.withColumn("bucket", bucket).join(F.broadcast(ids.select(bucket.alias("bucket")).distinct()), "bucket", "left_semi")
-    return near.select("id", "text").join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+    near, _ = split_by_keys(texts, ["id"], ids)
+    return near.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
 
 
 def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs `u`, `v` whose full sets are similar."""
     likely = stored(_estimated_similar(pairs, classes), "near-pairs")
-    ids = likely.select(F.col("u").alias("id")).union(likely.select("v")).distinct()
+    ids = stored(likely.select(F.col("u").alias("id")).union(likely.select("v")).distinct(), "near-ids")
     sets = stored(_full_sets(docs, ids), "near-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +221,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents less all near-duplicates of a document with a smaller id; columns unchanged."""
+    """The documents less all near-duplicates of a document with a smaller id; columns unchanged.
+
+    Documents with a null id always stay.
+    """
     found = near_duplicate_components(docs).where(~F.col("kept"))
     gone = free_name(docs, "gone")
     return docs.join(found.select(F.col("doc_id").alias(gone)).distinct(), docs["doc_id"].cast("long") == F.col(gone), "left_anti")
