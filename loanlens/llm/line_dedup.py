@@ -225,8 +225,8 @@ def dedup_lines(docs: DataFrame) -> tuple[DataFrame, str]:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             drop = batch.column(batch.num_columns - 1)
-            texts, n_lines, n_dropped = [], [], []
             for s in slices(batch.column(at)):
+                texts, n_lines, n_dropped = [], [], []
                 rows, starts, a, _, long_enough = line_hashes(s)
                 bounds = np.searchsorted(rows, np.arange(len(s) + 1))
                 data = s.data.tobytes()
@@ -241,10 +241,10 @@ def dedup_lines(docs: DataFrame) -> tuple[DataFrame, str]:
                     texts.append(text if batch.column(at)[s.first + i].is_valid else None)
                     n_lines.append(hi - lo)
                     n_dropped.append(n)
-            columns = list(batch.columns[:-1])
-            columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
-            lines = pa.StructArray.from_arrays([pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], names=counts.names)
-            yield pa.RecordBatch.from_arrays([*columns, lines], names=columns_out)
+                columns = list(batch.slice(s.first, len(s)).columns[:-1])
+                columns[at] = pa.array(texts, pa.binary()).cast(pa.string())
+                lines = pa.StructArray.from_arrays([pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], names=counts.names)
+                yield pa.RecordBatch.from_arrays([*columns, lines], names=columns_out)
 
     key = free_name(docs, "line_key")
     rows = docs.withColumn(key, F.coalesce(docs["doc_id"].cast("long"), F.lit(int(_LAST_ID))))

@@ -6,7 +6,8 @@ their sketches, so they meet in the inverted list of at least one of their less
 Sketches of the union then estimate the similarity, and full sets decide.
 
 Lists are compared in two rounds so that a large group of copies never yields all its pairs.  First every
-member is compared with the smallest of its list.  Only members that are still in different components
+member is compared with the centre of its list: the class with most copies, as edited copies resemble
+their original more than each other; then the one whose values are most common.  Only members that are still in different components
 after that are compared with each other.
 """
 
@@ -27,7 +28,6 @@ SIMILAR_PERCENT = 80
 SKETCH_SIZE = 32
 # Two sets with 80% in common share fewer than 10 of 32 sketch values once in 10^9 cases.
 MIN_SHARED = 10
-MAX_COMMON_VALUES = 10_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
 
@@ -73,39 +73,24 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """`value`, `id`, `n`: the sketch values under which each class is listed.
+    """`value`, `id`, `n`, `central`: the sketch values under which each class is listed, and its rank as a centre.
 
-    Any order of the values works, as long as all classes use the same one: sets that share `t` of `k`
-    values have one in common among the first `k - t + 1` of each.  Very common values come last.  A value
-    counts as very common from a share of 1 / MAX_COMMON_VALUES of all, so there are no more than that.
+    Sets that share `t` of `k` values have one in common among the first `k - t + 1` of each, in any order
+    that all classes use.  The order here is by how few classes have a value, which keeps lists short.
+    Values of a single class come first and need no list.
     """
-    values = classes.select(F.explode("sketch").alias("value")).groupBy("value").count()
-    total = classes.agg(F.sum(F.size("sketch"))).first()[0] or 0
-    common = values.where(F.col("count") > max(total / MAX_COMMON_VALUES, 2)).collect()
-    common_values = np.array(sorted(r["value"] for r in common), dtype=np.int64)
-    counts = {r["value"]: r["count"] for r in common}
-    common_counts = np.array([0, *(counts[v] for v in common_values.tolist())], dtype=np.int64)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, n = (batch.column(i).to_numpy() for i in (0, 1))
-            listed = batch.column(2)
-            values = listed.flatten().to_numpy()
-            lengths = np.minimum(n, SKETCH_SIZE)
-            # A set this small has no similar set beyond the sketch size, so the exact bound holds.
-            whole = n * 100 <= SKETCH_SIZE * SIMILAR_PERCENT
-            needed = np.where(whole, -(-n * SIMILAR_PERCENT // 100), MIN_SHARED)
-            row = np.repeat(np.arange(len(n)), lengths)
-            at = np.searchsorted(common_values, values)
-            hit = np.append(common_values, 0)[at] == values if len(common_values) else np.zeros(len(values), dtype=bool)
-            count = common_counts[np.where(hit & (at < len(common_values)), at + 1, 0)]
-            order = np.lexsort((values, count, row))
-            position = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            chosen = order[position < (lengths - needed + 1)[row]]
-            columns = [values[chosen], ids[row[chosen]], n[row[chosen]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["value", "id", "n"])
-
-    return classes.select("id", "n_shingles", "sketch").mapInArrow(run, "value long, id long, n long")
+    values = classes.select("id", F.col("n_shingles").alias("n"), "copies", F.explode("sketch").alias("value"))
+    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    by_class = values.join(shared, "value").groupBy("id", "n", "copies").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
+    # A set this small has no similar set beyond the sketch size, so the exact bound holds.
+    exact = F.ceil(F.col("n") * SIMILAR_PERCENT / 100)
+    needed = F.when(F.col("n") * 100 <= SKETCH_SIZE * SIMILAR_PERCENT, exact).otherwise(MIN_SHARED)
+    listed = F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int")  # less those of this class alone
+    common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
+    central = F.struct("copies", common.alias("common"))
+    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), "id", "n", central.alias("central")).select(
+        "listed.value", "id", "n", "central"
+    )
 
 
 def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -167,9 +152,10 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Da
 
 
 def _first_round(lists: DataFrame) -> DataFrame:
-    """Each member of a list with the list's smallest one."""
-    smallest = lists.groupBy("value").agg(F.min("id").alias("u"))
-    return lists.join(smallest, "value").where("id != u").select("u", F.col("id").alias("v")).distinct()
+    """Each member of a list with the list's most central one."""
+    centres = lists.groupBy("value").agg(F.max(F.struct("central", "id"))["id"].alias("centre"))
+    pairs = lists.join(centres, "value").where("id != centre")
+    return pairs.select(F.least("id", "centre").alias("u"), F.greatest("id", "centre").alias("v")).distinct()
 
 
 def _second_round(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -178,13 +164,13 @@ def _second_round(lists: DataFrame, components: DataFrame) -> DataFrame:
     One of two such members is outside the list's largest component, so those are joined with the list.
     """
     placed = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("first"))
+    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("central", "id")).alias("centre"))
     mixed = (
         sizes.groupBy("value")
-        .agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.min("first").alias("first"), F.sum("size").alias("members"), F.count(F.lit(1)).alias("parts"))
+        .agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.max("centre")["id"].alias("centre"), F.sum("size").alias("members"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1 and members > 2")
     )
-    open_lists = stored(placed.join(mixed, "value").where("id != first").select("value", "id", "n", "component", "main"), "near-lists")
+    open_lists = stored(placed.join(mixed, "value").where("id != centre").select("value", "id", "n", "component", "main"), "near-lists")
     a = open_lists.where("component != main").select("value", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
     b = open_lists.select("value", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
     fits = (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")) & (F.col("c_a") != F.col("c_b"))
@@ -200,7 +186,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     sketched = stored(sketches(docs), "near-sketches")
     filled = sketched.where("n_shingles > 0")
     classes = stored(
-        filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id"), F.min("sketch").alias("sketch")), "near-classes"
+        filled.groupBy("set_a", "set_b", "n_shingles").agg(
+            F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("sketch").alias("sketch")
+        ),
+        "near-classes",
     )
     lists = stored(inverted_lists(classes), "near-lists")
     links = confirmed_links(_first_round(lists), classes, docs)

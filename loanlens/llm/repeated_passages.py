@@ -219,10 +219,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = MIN_BYTES) -> tuple[
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
             windows = batch.column(batch.num_columns - 1)
             for s in slices(batch.column(at)):
-                data = s.data.tobytes()
+                data, out = s.data.tobytes(), []
                 for i in range(len(s)):
                     text, removed, kept, end = data[s.offsets[i] : s.offsets[i + 1]], [], [], 0
                     for start, n in sorted((w["start"], w["n"]) for w in windows[s.first + i].as_py() or ()):
@@ -235,9 +234,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = MIN_BYTES) -> tuple[
                             end = stop
                     kept.append(text[end:])
                     out.append((len(text), sum(r["end"] - r["start"] for r in removed), removed, b"".join(kept)))
-            arrays = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), arrow_spans, pa.binary()))]
-            if out:
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.StructArray.from_arrays(arrays, names=fields.names)], names=columns_out)
+                arrays = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), arrow_spans, pa.binary()))]
+                passages = pa.StructArray.from_arrays(arrays, names=fields.names)
+                yield pa.RecordBatch.from_arrays([*batch.slice(s.first, len(s)).columns[:-1], passages], names=columns_out)
 
     return rows.mapInArrow(cut, T.StructType([*docs.schema.fields, T.StructField(name, fields)])), name
 
