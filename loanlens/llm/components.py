@@ -30,5 +30,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stored(small.unionByName(smallest.withColumnRenamed("root", "v")).distinct(), "components")
         now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if now == before:
-            return links.groupBy("u").agg(F.min("v").alias("v")).toDF("id", "component")
+            roots = links.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+            return links.toDF("id", "component").unionByName(roots)
         before = now

@@ -16,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.common import documents, free_name, split_by_keys, stored
@@ -28,6 +29,7 @@ SIMILAR_PERCENT = 80
 SKETCH_SIZE = 32
 # Two sets with 80% in common share fewer than 10 of 32 sketch values once in 10^9 cases.
 MIN_SHARED = 10
+CHUNK_DOCS = 2_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
 
@@ -73,24 +75,43 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """`value`, `id`, `n`, `central`: the sketch values under which each class is listed, and its rank as a centre.
+    """`value` and `member`: the sketch values under which each class is listed.
+
+    A member has its id and size, a 128-bit signature of its sketch, and sorts by its rank as a centre.
 
     Sets that share `t` of `k` values have one in common among the first `k - t + 1` of each, in any order
     that all classes use.  The order here is by how few classes have a value, which keeps lists short.
     Values of a single class come first and need no list.
     """
-    values = classes.select("id", F.col("n_shingles").alias("n"), "copies", F.explode("sketch").alias("value"))
+    values = classes.select("id", F.col("n_shingles").alias("n"), "copies", "sketch", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    by_class = values.join(shared, "value").groupBy("id", "n", "copies").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
+    by_class = values.join(shared, "value").groupBy("id", "n", "copies").agg(F.first("sketch").alias("sketch"), F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
     # A set this small has no similar set beyond the sketch size, so the exact bound holds.
     exact = F.ceil(F.col("n") * SIMILAR_PERCENT / 100)
     needed = F.when(F.col("n") * 100 <= SKETCH_SIZE * SIMILAR_PERCENT, exact).otherwise(MIN_SHARED)
     listed = F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int")  # less those of this class alone
+    bits = [F.aggregate("sketch", F.lit(0).cast("long"), _set_bit(k)) for k in (0, 1)]
     common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
-    central = F.struct("copies", common.alias("common"))
-    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), "id", "n", central.alias("central")).select(
-        "listed.value", "id", "n", "central"
-    )
+    central = F.struct("copies", common.alias("common"), "id", "n", *[b.alias(f"bits_{k}") for k, b in enumerate(bits)])
+    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), central.alias("member")).select("listed.value", "member")
+
+
+def _set_bit(half: int):
+    """Adds a sketch value to one of the two 64-bit halves of a class's 128-bit signature."""
+
+    def add(bits: Column, value: Column) -> Column:
+        bit = F.shiftrightunsigned(value, 3).bitwiseAND(F.lit(127))
+        mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+        return F.when(F.floor(bit / 64) == half, bits.bitwiseOR(mask)).otherwise(bits)
+
+    return add
+
+
+def _may_be_similar(a: Column, b: Column) -> Column:
+    """False if sizes or signatures rule out a link.  MIN_SHARED common values set about as many common bits."""
+    sizes = 100 * F.least(a["n"], b["n"]) >= SIMILAR_PERCENT * F.greatest(a["n"], b["n"])
+    bits = sum(F.bit_count(a[f"bits_{k}"].bitwiseAND(b[f"bits_{k}"])) for k in (0, 1))
+    return sizes & ((bits >= MIN_SHARED - 3) | (F.least(a["n"], b["n"]) < SKETCH_SIZE))
 
 
 def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -117,45 +138,59 @@ def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(a, "u").join(b, "v").select("u", "v", "sketch_u", "sketch_v").mapInArrow(run, "u long, v long")
 
 
-def _full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """`id` and packed shingle set of the documents named by `ids`."""
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`shard`, `id` and packed shingle set of the documents in `wanted` (`id`, `shard`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s in slices(batch.column(1)):
+            for s in slices(batch.column(2)):
                 hashes, bounds = shingle_sets(s)
                 packed = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(s.first, len(s)), pa.array(packed, pa.binary())], names=["id", "shingles"])
+                here = batch.slice(s.first, len(s))
+                yield pa.RecordBatch.from_arrays([here.column(0), here.column(1), pa.array(packed, pa.binary())], names=["shard", "id", "shingles"])
 
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), "text")
-    near, _ = split_by_keys(texts, ["id"], ids)
-    return near.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles binary")
+    near, _ = split_by_keys(texts, ["id"], wanted)
+    return near.join(wanted, "id").select("shard", "id", "text").mapInArrow(run, "shard int, id long, shingles binary")
 
 
 def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs `u`, `v` whose full sets are similar."""
+    """The pairs `u`, `v` whose full sets are similar.
+
+    Pairs are dealt by the group of likely duplicates they belong to, so that a set travels once and not
+    with every pair.  Large groups are cut into chunks, and each pair of chunks is dealt on its own.
+    """
     likely = stored(_estimated_similar(pairs, classes), "near-pairs")
-    ids = stored(likely.select(F.col("u").alias("id")).union(likely.select("v")).distinct(), "near-ids")
-    sets = stored(_full_sets(docs, ids), "near-sets")
+    groups = connected_components(likely)
+    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / CHUNK_DOCS).alias("chunks"))
+    n_shards = max(1, -(-groups.count() // CHUNK_DOCS))
+    chunks = [F.pmod(F.xxhash64(x), F.col("chunks")) for x in "uv"]
+    shard = F.pmod(F.xxhash64("component", F.least(*chunks), F.greatest(*chunks)), F.lit(n_shards)).cast("int")
+    dealt = stored(likely.join(groups.withColumnRenamed("id", "u"), "u").join(sizes, "component").select(shard.alias("shard"), "u", "v"), "near-shards")
+    wanted = stored(dealt.select("shard", F.col("u").alias("id")).union(dealt.select("shard", "v")).distinct(), "near-ids")
+
+    def confirm(pairs: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        of = {i: np.frombuffer(s, dtype=np.uint64) for i, s in zip(sets["id"], sets["shingles"])}
+        good = []
+        for u, v in zip(pairs["u"], pairs["v"]):
+            both = len(np.intersect1d(of[u], of[v], assume_unique=True))
+            good.append(100 * both >= SIMILAR_PERCENT * (len(of[u]) + len(of[v]) - both))
+        return pairs.loc[np.array(good, dtype=bool), ["u", "v"]]
+
+    sets = _full_sets(docs, wanted).groupBy("shard")
+    return stored(dealt.groupBy("shard").cogroup(sets).applyInPandas(confirm, "u long, v long"), "near-links")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(c.as_buffer(), dtype=np.uint64) for c in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["u", "v"]).filter(pa.array(good, pa.bool_()))
 
-    a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "uv")
-    return stored(likely.join(a, "u").join(b, "v").select("u", "v", "set_u", "set_v").mapInArrow(run, "u long, v long"), "near-links")
+def _pair(a: Column, b: Column) -> list[Column]:
+    return [F.least(a["id"], b["id"]).alias("u"), F.greatest(a["id"], b["id"]).alias("v")]
 
 
 def _first_round(lists: DataFrame) -> DataFrame:
-    """Each member of a list with the list's most central one."""
-    centres = lists.groupBy("value").agg(F.max(F.struct("central", "id"))["id"].alias("centre"))
-    pairs = lists.join(centres, "value").where("id != centre")
-    return pairs.select(F.least("id", "centre").alias("u"), F.greatest("id", "centre").alias("v")).distinct()
+    """Each member of a list with the list's centre."""
+    centres = lists.groupBy("value").agg(F.max("member").alias("centre"))
+    member, centre = F.col("member"), F.col("centre")
+    pairs = lists.join(centres, (lists["value"] == centres["value"]) & (member["id"] != centre["id"]) & _may_be_similar(member, centre))
+    return pairs.select(*_pair(member, centre)).distinct()
 
 
 def _second_round(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -163,18 +198,24 @@ def _second_round(lists: DataFrame, components: DataFrame) -> DataFrame:
 
     One of two such members is outside the list's largest component, so those are joined with the list.
     """
-    placed = lists.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("central", "id")).alias("centre"))
+    component = F.coalesce("component", F.col("member")["id"]).alias("component")
+    placed = lists.join(components, F.col("member")["id"] == F.col("id"), "left").select("value", "member", component)
+    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max("member").alias("centre"))
     mixed = (
         sizes.groupBy("value")
-        .agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.max("centre")["id"].alias("centre"), F.sum("size").alias("members"), F.count(F.lit(1)).alias("parts"))
+        .agg(
+            F.max(F.struct("size", "component"))["component"].alias("main"),
+            F.max("centre")["id"].alias("centre"),
+            F.sum("size").alias("members"),
+            F.count(F.lit(1)).alias("parts"),
+        )
         .where("parts > 1 and members > 2")
     )
-    open_lists = stored(placed.join(mixed, "value").where("id != centre").select("value", "id", "n", "component", "main"), "near-lists")
-    a = open_lists.where("component != main").select("value", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    b = open_lists.select("value", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    fits = (100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")) & (F.col("c_a") != F.col("c_b"))
-    return a.join(b, "value").where(fits).select(F.least("a", "b").alias("u"), F.greatest("a", "b").alias("v")).distinct()
+    open_lists = stored(placed.join(mixed, "value").where("member.id != centre").select("value", "member", "component", "main"), "near-open-lists")
+    a = open_lists.where("component != main").select("value", F.col("member").alias("a"), F.col("component").alias("in_a"))
+    b = open_lists.select("value", F.col("member").alias("b"), F.col("component").alias("in_b"))
+    pairs = a.join(b, (a["value"] == b["value"]) & (F.col("in_a") != F.col("in_b")) & _may_be_similar(F.col("a"), F.col("b")))
+    return pairs.select(*_pair(F.col("a"), F.col("b"))).distinct()
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
