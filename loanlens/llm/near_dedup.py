@@ -83,17 +83,18 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     that all classes use.  The order here is by how few classes have a value, which keeps lists short.
     Values of a single class come first and need no list.
     """
-    values = classes.select("id", F.col("n_shingles").alias("n"), "copies", "sketch", F.explode("sketch").alias("value"))
+    values = classes.select("id", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    by_class = values.join(shared, "value").groupBy("id", "n", "copies").agg(F.first("sketch").alias("sketch"), F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
+    by_class = values.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
+    bits = [F.aggregate("sketch", F.lit(0).cast("long"), _set_bit(k)).alias(f"bits_{k}") for k in (0, 1)]
+    by_class = by_class.join(classes.select("id", F.col("n_shingles").alias("n"), "copies", *bits), "id")
     # A set this small has no similar set beyond the sketch size, so the exact bound holds.
     exact = F.ceil(F.col("n") * SIMILAR_PERCENT / 100)
     needed = F.when(F.col("n") * 100 <= SKETCH_SIZE * SIMILAR_PERCENT, exact).otherwise(MIN_SHARED)
     listed = F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int")  # less those of this class alone
-    bits = [F.aggregate("sketch", F.lit(0).cast("long"), _set_bit(k)) for k in (0, 1)]
     common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
-    central = F.struct("copies", common.alias("common"), "id", "n", *[b.alias(f"bits_{k}") for k, b in enumerate(bits)])
-    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), central.alias("member")).select("listed.value", "member")
+    member = F.struct("copies", common.alias("common"), "id", "n", "bits_0", "bits_1")
+    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), member.alias("member")).select("listed.value", "member")
 
 
 def _set_bit(half: int):
