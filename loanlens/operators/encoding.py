@@ -18,8 +18,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens import schema
-
 
 def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, level, rows, position) for each non-null value of each column.
@@ -41,16 +39,14 @@ def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
     return counts.select("column_name", "level", "rows", rank.cast("int").alias("position"))
 
 
-def fit_levels(df: DataFrame, columns: list[str], max_levels: int = schema.MAX_LEVELS_PER_COLUMN) -> dict[str, list[str]]:
-    """Sorted distinct non-null levels of each column, refusing more than `max_levels`."""
-    levels = category_levels(df, columns)
-    sizes = {r["column_name"]: r["n"] for r in levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"too many levels to one-hot encode: {too_many} (cap {max_levels})")
+def fit_levels(df: DataFrame, columns: list[str], max_levels: int | None = None) -> dict[str, list[str]]:
+    """Sorted distinct non-null levels of each column; more than `max_levels` are refused, if it is given."""
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in levels.orderBy("column_name", "position").collect():
+    for r in category_levels(df, columns).orderBy("column_name", "position").collect():
         out[r["column_name"]].append(r["level"])
+    too_many = {c: len(v) for c, v in out.items() if max_levels and len(v) > max_levels}
+    if too_many:
+        raise ValueError(f"too many levels to one-hot encode: {too_many} (limit {max_levels})")
     return out
 
 
@@ -69,7 +65,7 @@ class _OneHotParams(HasInputCols):
         typeConverter=TypeConverters.identity,
     )
     maxLevels = Param(
-        Params._dummy(), "maxLevels", "most levels per column", typeConverter=TypeConverters.toInt
+        Params._dummy(), "maxLevels", "most levels per column, 0 for no limit", typeConverter=TypeConverters.toInt
     )
     dropInputCols = Param(
         Params._dummy(), "dropInputCols", "drop the encoded columns", typeConverter=TypeConverters.toBoolean
@@ -77,14 +73,14 @@ class _OneHotParams(HasInputCols):
 
     def __init__(self, *args):
         super().__init__(*args)
-        self._setDefault(maxLevels=schema.MAX_LEVELS_PER_COLUMN, dropInputCols=True, levels=[])
+        self._setDefault(maxLevels=0, dropInputCols=True, levels=[])
 
 
 class NamedOneHotEncoder(Estimator, _OneHotParams, DefaultParamsReadable, DefaultParamsWritable):
     """Keeps every level; null or unseen values give all zeros."""
 
     @keyword_only
-    def __init__(self, *, inputCols=None, maxLevels=schema.MAX_LEVELS_PER_COLUMN, dropInputCols=True):
+    def __init__(self, *, inputCols=None, maxLevels=0, dropInputCols=True):
         super().__init__()
         self._set(**self._input_kwargs)
 

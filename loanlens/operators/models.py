@@ -5,8 +5,8 @@
   that its largest-magnitude loading is positive.  Only the d x k axes and
   d means reach the driver.
 * Logistic regression minimises 0.5*|w|^2 + C * sum(log-loss) with an
-  unpenalised intercept and unscaled inputs.  MLlib minimises
-  mean(log-loss) + regParam/2 * |w|^2, so regParam = 1 / (C * n_train).
+  unpenalised intercept and unscaled inputs, by damped Newton steps.  Each
+  step is one distributed sum of gradient and Hessian.
 * Boosted trees: MLlib's first-order gradient-boosted trees, configured like
   the usual booster defaults (100 trees, depth 6, learning rate 0.3).  They
   are not a second-order booster, so predictions differ from one.
@@ -14,10 +14,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -114,38 +116,29 @@ class LogisticFit:
         return with_x.withColumn("probability", prob).drop("_x")
 
 
-# Newton polishing is used up to this many predictors (the Hessian has (d+1)^2 entries).
-MAX_NEWTON_PREDICTORS = 100
-# Relative tolerance of the L-BFGS start when Newton steps follow.
-LBFGS_TOL_BEFORE_NEWTON = 1e-7
+def _objective_sums(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Log-loss, gradient and Hessian over the rows `x`, `y` at `theta` (intercept last).
 
-
-def _newton_step(train: DataFrame, fit: LogisticFit, c: float, features: str, label: str) -> tuple[np.ndarray, float]:
-    """One Newton step for 0.5|w|^2 + c*sum(log-loss); returns the step and the gradient norm.
-
-    Gradient and Hessian are sums over the training rows computed by one
-    distributed aggregate; only their (d+1)^2 entries reach the driver.
+    Every task adds up its own rows and Spark adds up the tasks, so the driver gets one matrix.
     """
-    d = len(fit.coefficients)
-    base = train.select(vector_to_array(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
-    scored = base.select("_x", "_y", (1.0 / (1.0 + F.exp(-fit.margin_of(F.col("_x"))))).alias("_p"))
-    x = F.col("_x")
-    resid = F.col("_p") - F.col("_y")
-    w = F.col("_p") * (1.0 - F.col("_p"))
-    xs = [x[i] for i in range(d)] + [F.lit(1.0)]
-    grads = [F.sum(xs[i] * resid).alias(f"g{i}") for i in range(d + 1)]
-    hess = [F.sum(xs[i] * xs[j] * w).alias(f"h{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
-    row = scored.agg(*grads, *hess).first()
-    theta = np.append(fit.coefficients, fit.intercept)
-    reg = np.eye(d + 1)
-    reg[d, d] = 0.0
-    g = reg @ theta + c * np.array([row[f"g{i}"] for i in range(d + 1)])
-    h = np.zeros((d + 1, d + 1))
-    for i in range(d + 1):
-        for j in range(i, d + 1):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-    step = np.linalg.solve(reg + c * h, g)
-    return step, float(np.linalg.norm(g))
+    d = len(theta)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 + d + d * d)
+        for batch in batches:
+            y = batch.column(1).to_numpy()
+            x = np.column_stack([batch.column(0).flatten().to_numpy().reshape(len(y), d - 1), np.ones(len(y))])
+            margin = x @ theta
+            p = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
+            total[0] += np.sum(np.logaddexp(0, margin) - y * margin)
+            total[1 : d + 1] += x.T @ (p - y)
+            total[d + 1 :] += ((x * (p * (1 - p))[:, None]).T @ x).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["i", "value"])
+
+    sums = rows.mapInArrow(run, "i long, value double").groupBy("i").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(1 + d + d * d)
+    total[sums["i"].to_numpy()] = sums["value"].to_numpy()
+    return total[0], total[1 : d + 1], total[d + 1 :].reshape(d, d)
 
 
 def fit_logistic(
@@ -154,51 +147,38 @@ def fit_logistic(
     features: str = FEATURES,
     label: str = LABEL,
     n_train: int | None = None,
-    max_iter: int = 1000,
-    tol: float = 1e-12,
-    newton_steps: int = 8,
+    max_steps: int = 100,
 ) -> LogisticFit:
-    """L2 logistic regression with inverse strength `c` on unscaled predictors.
+    """L2 logistic regression with inverse strength `c` on unscaled predictors, by damped Newton steps.
 
-    MLlib's L-BFGS finds the neighbourhood of the optimum; its stopping rule
-    has an absolute gradient floor, so with collinear unscaled predictors it
-    can stop a little short.  A few Newton steps on the exact objective then
-    converge to machine precision.
+    A step that does not lower the objective is halved.  Steps end at the limit of double precision,
+    whatever the number of predictors is.
     """
-    n = n_train if n_train is not None else train.count()
-    if n == 0:
+    first = train.select(features).first()
+    if first is None or n_train == 0:
         raise ValueError("no training rows")
-    d = train.select(features).first()[0].size
-    polish = newton_steps > 0 and d <= MAX_NEWTON_PREDICTORS
-    lr = LogisticRegression(
-        featuresCol=features,
-        labelCol=label,
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        # With Newton polishing L-BFGS only needs to get close.
-        tol=max(tol, LBFGS_TOL_BEFORE_NEWTON) if polish else tol,
-        family="binomial",
-    )
-    model = lr.fit(train)
-    fit = LogisticFit(np.asarray(model.coefficients.toArray(), dtype=float), float(model.intercept))
-    if not polish:
-        return fit
-    for k in range(newton_steps):
-        try:
-            step, _ = _newton_step(train, fit, c, features, label)
-        except np.linalg.LinAlgError:
-            # Saturated probabilities leave no curvature along some direction; keep the current fit.
-            break
-        if not np.all(np.isfinite(step)):
-            break
-        theta = np.append(fit.coefficients, fit.intercept) - step
-        fit = LogisticFit(theta[:-1], float(theta[-1]), k + 1)
-        if np.max(np.abs(step)) <= 1e-12 * max(1.0, float(np.max(np.abs(theta)))):
-            break
-    return fit
+    rows = train.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+    penalty = np.append(np.ones(first[0].size), 0.0)
+
+    def objective(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, gradient, hessian = _objective_sums(rows, theta)
+        return c * loss + 0.5 * penalty @ theta**2, c * gradient + penalty * theta, c * hessian + np.diag(penalty)
+
+    theta = np.zeros(len(penalty))
+    value, gradient, hessian = objective(theta)
+    for k in range(max_steps):
+        # Least squares also covers saturated probabilities, which leave no curvature in some direction.
+        step = np.linalg.lstsq(hessian, gradient, rcond=1e-15)[0]
+        small = np.abs(step).max() <= 1e-11 * max(1.0, np.abs(theta).max())
+        if small:
+            return LogisticFit(theta[:-1] - step[:-1], float(theta[-1] - step[-1]), k + 1)
+        new = objective(theta - step)
+        while new[0] > value + 1e-12 * abs(value) and np.abs(step).max() > 1e-12:
+            step = step / 2
+            new = objective(theta - step)
+        theta = theta - step
+        value, gradient, hessian = new
+    return LogisticFit(theta[:-1], float(theta[-1]), max_steps)
 
 
 def fit_boosted_trees(

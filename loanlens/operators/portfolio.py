@@ -74,31 +74,14 @@ def rate_by_credit_band(loans: DataFrame) -> DataFrame:
     return default_rates(loans, [credit_band("credit_score").alias("band")])
 
 
-# Most rows a lookup table may have to be broadcast to every task.
-MAX_BROADCAST_LOOKUP_ROWS = 10_000
-
-
-def lookup_side(lookup: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast a lookup table when its row count is within `max_rows`, else join it normally.
-
-    Counting stops after max_rows + 1 rows, so the check is cheap for any size.
-    """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(lookup) if small else lookup
-
-
 def rate_by_region(loans: DataFrame, states: DataFrame) -> DataFrame:
-    """Rates per (census region, state); unmatched codes are 'unknown', null regions 'none'.
-
-    The state lookup has one row per state or territory; it is broadcast after
-    its size is checked.
-    """
+    """Rates per (census region, state); unmatched codes are 'unknown', null regions 'none'."""
     code = F.upper(F.trim(F.col("property_state")))
     lk = states.select(
         F.col("state_code").alias("_code"), F.coalesce(F.col("census_region"), F.lit("none")).alias("_region")
     )
     joined = loans.withColumn("state_code", code).join(
-        lookup_side(lk), F.col("state_code") == F.col("_code"), "left"
+        lk, F.col("state_code") == F.col("_code"), "left"
     )
     region = F.when(F.col("_code").isNull(), F.lit("unknown")).otherwise(F.col("_region"))
     return default_rates(joined, [region.alias("census_region"), "state_code"])

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,10 +46,10 @@ class VersionedTable:
     def _read_ledger(self) -> list:
         try:
             rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).collect()
-        except Exception as err:  # no batch applied yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # no batch applied yet
         return sorted(rows, key=lambda r: r["sequence"])
 
     def applied(self) -> set[str]:

@@ -24,14 +24,28 @@ from loanlens.sources import tables, workspace
 LOAN = "loan_sequence_number"
 
 
-def delivery_months(deliveries: DataFrame) -> list[str]:
-    """Calendar months ('YYYY-MM') of delivery, in order; one per batch, so few."""
-    months = deliveries.select(F.date_format("delivered_at", "yyyy-MM").alias("m")).distinct()
-    return sorted(r["m"] for r in months.collect() if r["m"] is not None)
+def delivery_batches(deliveries: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The deliveries of each calendar month, in order, with a batch id.
 
-
-def month_batch(deliveries: DataFrame, month: str) -> DataFrame:
-    return deliveries.where(F.date_format("delivered_at", "yyyy-MM") == month)
+    The id names the month's row count and latest delivery, so a month that has grown since it was applied
+    is a new batch.  Merging a row again changes nothing.  One batch per month, so there are few.
+    """
+    month = F.date_trunc("month", "delivered_at")
+    months = (
+        deliveries.where(F.col("delivered_at").isNotNull())
+        .groupBy(month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("delivered_at").alias("latest"))
+        .select(
+            F.date_format("month", "yyyy-MM-dd").alias("start"),
+            F.date_format(F.add_months("month", 1), "yyyy-MM-dd").alias("end"),
+            F.concat_ws("/", F.date_format("month", "yyyy-MM"), "rows", F.unix_micros("latest")).alias("batch_id"),
+        )
+    )
+    at = F.col("delivered_at")
+    return [
+        (m["batch_id"], deliveries.where((at >= F.lit(m["start"]).cast("timestamp")) & (at < F.lit(m["end"]).cast("timestamp"))))
+        for m in months.orderBy("start").collect()
+    ]
 
 
 def current_origination_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,12 +60,10 @@ UPSERT_COLUMNS = [LOAN, "credit_score", "dti", "channel", "delivered_at"]
 
 
 def apply_deliveries(table: VersionedTable, deliveries: DataFrame) -> None:
-    """Merge deliveries month by month; months already in the ledger are skipped."""
-    done = table.applied()
+    """Merge deliveries month by month; months that have not changed since are skipped."""
     merge = merge_latest([LOAN], "delivered_at")
-    for month in delivery_months(deliveries):
-        if month not in done:
-            table.apply(month, month_batch(deliveries, month), merge)
+    for batch_id, batch in delivery_batches(deliveries):
+        table.apply(batch_id, batch, merge)
 
 
 def origination_delivery_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,24 +138,32 @@ def feature_state(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def incremental_feature_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply deliveries month by month to the feature state; return rows whose latest delivery is valid."""
-    orig = tables.loan_origination(spark, base_dir).where(F.col(LOAN).isNotNull())
-    state = VersionedTable(spark, workspace.new_run_dir(spark, "feature-upsert"), FEATURE_STATE_SCHEMA)
-    done = state.applied()
+def apply_feature_deliveries(state: VersionedTable, deliveries: DataFrame) -> None:
+    """Merge deliveries month by month into the feature state; months that have not changed since are skipped."""
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.unionByName(batch.select(stored.columns))
+        both = stored.unionByName(feature_state(batch).select(stored.columns))
         cols = [c for c in stored.columns if c != "LOAN_SEQUENCE_NUMBER"]
         return latest_by(both, ["LOAN_SEQUENCE_NUMBER"], "delivered_at", cols)
 
-    for month in delivery_months(orig):
-        if month not in done:
-            state.apply(month, feature_state(month_batch(orig, month)), merge)
+    for batch_id, batch in delivery_batches(deliveries):
+        state.apply(batch_id, batch, merge)
+
+
+def current_features(state: VersionedTable) -> DataFrame:
+    """Features of the loans whose latest delivery is valid."""
     out = [f.name for f in FEATURE_STATE_SCHEMA.fields if f.name not in ("delivered_at", "valid")]
     return state.current().where("valid").select(*out, "delivered_at")
 
 
+def incremental_feature_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply deliveries month by month to the feature state; return rows whose latest delivery is valid."""
+    orig = tables.loan_origination(spark, base_dir).where(F.col(LOAN).isNotNull())
+    state = VersionedTable(spark, workspace.new_run_dir(spark, "feature-upsert"), FEATURE_STATE_SCHEMA)
+    apply_feature_deliveries(state, orig)
+    return current_features(state)
+
+
 # Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 def _latest_delivery_sql(columns: list[str]) -> str:
     ties = ", ".join(f"{c} DESC NULLS LAST" for c in columns if c not in (LOAN, "delivered_at"))

@@ -286,9 +286,8 @@ def model_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_comparison(preds: DataFrame, sink: MetricsTable) -> None:
-    """Empty the report tables, then write metrics and test confusion rows."""
+    """Write metrics and test confusion rows to the emptied report tables."""
     preds = preds.persist(StorageLevel.MEMORY_AND_DISK)
-    sink.reset()
     sink.add_metrics(metrics.metrics_report(preds))
     sink.add_confusion(metrics.confusion_matrix(preds.where(F.col("split") == "test"), ["model"]))
     sink.write_text()
@@ -297,25 +296,31 @@ def write_comparison(preds: DataFrame, sink: MetricsTable) -> None:
 
 def model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = MetricsTable(spark, workspace.new_run_dir(spark, "model-comparison"))
+    sink.reset()
     write_comparison(compare_models(design(spark, base_dir)), sink)
     return sink.metrics()
 
 
 def model_comparison_pca_job(spark: SparkSession, base_dir: str) -> DataFrame:
     sink = MetricsTable(spark, workspace.new_run_dir(spark, "model-comparison-pca"))
+    sink.reset()
     write_comparison(compare_models(_pca_design(design(spark, base_dir))), sink)
     return sink.metrics()
 
 
-def default_model_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Label table, feature table, then the model comparison on what was written."""
-    run = workspace.new_run_dir(spark, "refresh")
+def default_model_refresh(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Label table, feature table, then the model comparison on what was written.
+
+    All steps write below `run_dir` (default: a fresh folder) and replace what they wrote there before.
+    """
+    run = run_dir or workspace.new_run_dir(spark, "refresh")
     workspace.ensure_checkpoint_dir(spark)
     label_path, feature_path = f"{run}/label.parquet", f"{run}/feature.parquet"
     run_label_job(tables.monthly_performance(spark, base_dir), label_path)
     run_feature_job(common.canonical_origination(spark, base_dir), feature_path)
     train = dataset.training_table(spark.read.parquet(feature_path), spark.read.parquet(label_path))
     sink = MetricsTable(spark, f"{run}/report")
+    sink.reset()
     write_comparison(compare_models(build_design(train)), sink)
     return sink.confusion()
 
@@ -354,6 +359,25 @@ def probability_calibration_deciles(spark: SparkSession, base_dir: str) -> DataF
     )
 
 
+def score_separation(predictions: DataFrame, bins: int = 100) -> DataFrame:
+    """Predictions per true label and probability bin, with their share of the label; empty bins included."""
+    spark = predictions.sparkSession
+    bin_ = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    counts = predictions.groupBy(F.col(schema.LABEL).cast("int").alias("label"), bin_.alias("bin")).agg(F.count(F.lit(1)).alias("loans"))
+    grid = spark.range(2 * bins).select(
+        F.floor(F.col("id") / bins).cast("int").alias("label"), (F.col("id") % bins).cast("int").alias("bin")
+    )
+    loans = F.coalesce("loans", F.lit(0)).cast("long")
+    total = F.sum("loans").over(Window.partitionBy("label"))  # `bins` rows per label
+    share = F.when(total > 0, F.col("loans") / total).otherwise(0.0)
+    return grid.join(counts, ["label", "bin"], "left").withColumn("loans", loans).withColumn("share", share)
+
+
+def score_separation_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the logistic model's probabilities separate defaulted from other loans on test rows."""
+    return score_separation(logistic_predictions(spark, base_dir).where(F.col("split") == "test"))
+
+
 # Equivalent SQL (DuckDB dialect) over the raw tables, as tests of the queries above.
 
 JOINED_LOANS_SQL = f"""

@@ -53,8 +53,6 @@ REO_STATUS = "R"
 
 # Nominal origination columns that are one-hot encoded, in output order.
 NOMINAL_COLUMNS = ["OCCUPANCY_STATUS", "CHANNEL", "LOAN_PURPOSE"]
-# Most levels a nominal column may have before encoding refuses to run.
-MAX_LEVELS_PER_COLUMN = 1000
 
 # Hold-out split: md5 of '<seed>:<loan number>', first 8 hex digits mod 10000.
 SPLIT_SEED = 42

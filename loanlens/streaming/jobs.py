@@ -27,14 +27,16 @@ PERIOD = "monthly_reporting_period"
 
 
 def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, timeout_s: float | None = None):
-    """Process everything available, batch by batch, then stop."""
+    """Process everything available, batch by batch, then stop; past `timeout_s`, stop early and raise TimeoutError."""
     query = (
         stream.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
+    if query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the stream was not finished after {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
     return query

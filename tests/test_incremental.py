@@ -1,5 +1,6 @@
 """Batch merges with a ledger, and streaming jobs equal to their batch versions."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -152,3 +153,25 @@ def test_alert_stream_restart_adds_nothing(spark, sf_small):
     assert sorted(spark_rows(table.current())) == first
     assert len(table.applied()) == versions
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_a_month_that_grows_is_merged_again(spark):
+    """Half of January is applied first; a correction and a new loan of that month come later (made-up loans)."""
+    columns = "loan_sequence_number string, credit_score long, dti long, channel string, delivered_at timestamp"
+    t = lambda day: dt.datetime(2010, 1, day)
+    half = [("A", 700, 30, "R", t(5))]
+    whole = half + [("A", 710, 30, "R", t(20)), ("B", 650, 40, "B", t(21))]
+    table = VersionedTable(spark, workspace.new_run_dir(spark, "test-growth"), spark.createDataFrame([], columns).schema)
+    for rows in (half, whole, whole):
+        incremental.apply_deliveries(table, spark.createDataFrame(rows, columns))
+    assert sorted(spark_rows(table.current())) == sorted(whole[1:])
+    assert len(table.applied()) == 2
+
+
+def test_feature_state_takes_later_deliveries_of_a_month(spark, sf_small):
+    deliveries = spark.read.parquet(os.path.join(sf_small, "loan_origination.parquet")).where("loan_sequence_number IS NOT NULL")
+    state = VersionedTable(spark, workspace.new_run_dir(spark, "test-features"), incremental.FEATURE_STATE_SCHEMA)
+    incremental.apply_feature_deliveries(state, deliveries.where("day(delivered_at) < 15"))
+    incremental.apply_feature_deliveries(state, deliveries)
+    want = incremental.incremental_feature_upsert(spark, sf_small)
+    assert normalise(spark_rows(incremental.current_features(state))) == normalise(spark_rows(want))

@@ -88,3 +88,13 @@ def test_logistic_on_separable_rows_still_fits(spark):
     preds = models.predict(fit, df, ["label"]).collect()
     assert all(np.isfinite(r["probability"]) and 0.0 <= r["probability"] <= 1.0 for r in preds)
     assert sum(r["prediction"] == r["label"] for r in preds) == len(rows)
+
+
+def test_score_separation_counts_every_prediction(spark):
+    from loanlens.plans.modeling import score_separation
+
+    rows = [(0, 0.0), (0, 0.005), (0, 0.5), (1, 0.999), (1, 1.0)]
+    got = score_separation(spark.createDataFrame(rows, "label int, probability double")).collect()
+    filled = {(r["label"], r["bin"]): (r["loans"], r["share"]) for r in got if r["loans"]}
+    assert len(got) == 200
+    assert filled == {(0, 0): (2, 2 / 3), (0, 50): (1, 1 / 3), (1, 99): (2, 1.0)}
