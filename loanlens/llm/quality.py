@@ -68,12 +68,12 @@ class QualityModel:
 
 
 def fit_quality(sample: DataFrame) -> QualityModel:
-    """Fit on a bounded sample with `label` (1: good) and `text`, ordered by id so that reruns agree.
+    """Fit on a bounded sample with `label` (1: good) and `text`, ordered by a hash of the id so that reruns agree.
 
     The dictionaries come from every other text and the calibration from the rest, as a dictionary
     knows its own texts too well.  A class without texts gets an empty dictionary.
     """
-    rows = [(r["label"], r["text"].encode()) for r in sample.orderBy("doc_id").toLocalIterator()]
+    rows = [(r["label"], r["text"].encode()) for r in sample.orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator()]
     for_dictionary, for_calibration = rows[::2], rows[1::2]
     good, bad = (build_dictionary([t for label, t in for_dictionary if label == k]) for k in (1, 0))
     sizes = CompressedSizes(good, bad)

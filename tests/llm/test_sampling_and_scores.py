@@ -115,4 +115,4 @@ def test_quality_separates_unseen_texts(spark):
     model = quality.fit_quality(good(labelled(spark, 1, shout)))
     scored, name = quality.score_quality(good(labelled(spark, 2, shout)), model)
     right = [(r[name] >= 0.7) == (r["label"] == 1) for r in scored.collect()]
-    assert np.mean(right) >= 0.97
+    assert np.mean(right) >= 0.97, np.mean(right)
