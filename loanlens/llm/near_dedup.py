@@ -6,9 +6,10 @@ their sketches, so they meet in the inverted list of at least one of their less
 Sketches of the union then estimate the similarity, and full sets decide.
 
 Lists are compared in two rounds so that a large group of copies never yields all its pairs.  First every
-member is compared with the centre of its list: the class with most copies, as edited copies resemble
-their original more than each other; then the one whose values are most common.  Only members that are still in different components
-after that are compared with each other.
+member is compared with the centres of its list: the class with most copies and the one whose values are
+most common, as edited copies resemble their original more than each other.  Only members that are still
+in different components after that are compared with each other: directly in short lists, while members of
+long lists are first listed anew under the rarest values of much longer sketches.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ SIMILAR_PERCENT = 80
 SKETCH_SIZE = 32
 # Two sets with 80% in common share fewer than 10 of 32 sketch values once in 10^9 cases.
 MIN_SHARED = 10
+# Lists longer than this are refined with longer sketches; the same odds hold for 350 of 512 values.
+SHORT_LIST = 32
+LONG_SKETCH_SIZE = 512
+LONG_MIN_SHARED = 350
 CHUNK_DOCS = 2_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
@@ -49,7 +54,7 @@ def shingle_sets(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """`doc_id`, `n_shingles`, the set's 128-bit identity (`set_a`, `set_b`) and its `sketch`, for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,8 +64,8 @@ def sketches(docs: DataFrame) -> DataFrame:
                 counts = np.diff(bounds)
                 totals = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(hashes + np.uint64(k))))) for k in (1, 2)]
                 sets = [(t[bounds[1:]] - t[bounds[:-1]]).view(np.int64) for t in totals]
-                kept = np.arange(len(hashes)) - np.repeat(bounds[:-1], counts) < SKETCH_SIZE
-                offsets = np.concatenate(([0], np.cumsum(np.minimum(counts, SKETCH_SIZE)))).astype(np.int32)
+                kept = np.arange(len(hashes)) - np.repeat(bounds[:-1], counts) < sketch_size
+                offsets = np.concatenate(([0], np.cumsum(np.minimum(counts, sketch_size)))).astype(np.int32)
                 sketch = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[kept].view(np.int64)))
                 ids = batch.column(0).slice(s.first, len(s))
                 yield pa.RecordBatch.from_arrays(
@@ -74,6 +79,21 @@ def sketches(docs: DataFrame) -> DataFrame:
     )
 
 
+def _rarest_values(classes: DataFrame) -> DataFrame:
+    """`id` and `values`: the sketch values (with their number of classes) that several classes have, rarest first."""
+    values = classes.select("id", F.explode("sketch").alias("value"))
+    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    return values.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
+
+
+def _listed(n: Column, sketch_size: int, min_shared: int) -> Column:
+    """How many of its rarest `values` a set of `n` shingles must be listed under."""
+    # A set this small has no similar set beyond the sketch size, so the exact bound holds.
+    exact = F.ceil(n * SIMILAR_PERCENT / 100)
+    needed = F.when(n * 100 <= sketch_size * SIMILAR_PERCENT, exact).otherwise(min_shared)
+    return F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int")  # less those of this class alone
+
+
 def inverted_lists(classes: DataFrame) -> DataFrame:
     """`value` and `member`: the sketch values under which each class is listed.
 
@@ -83,15 +103,9 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     that all classes use.  The order here is by how few classes have a value, which keeps lists short.
     Values of a single class come first and need no list.
     """
-    values = classes.select("id", F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    by_class = values.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
     bits = [F.aggregate("sketch", F.lit(0).cast("long"), _set_bit(k)).alias(f"bits_{k}") for k in (0, 1)]
-    by_class = by_class.join(classes.select("id", F.col("n_shingles").alias("n"), "copies", *bits), "id")
-    # A set this small has no similar set beyond the sketch size, so the exact bound holds.
-    exact = F.ceil(F.col("n") * SIMILAR_PERCENT / 100)
-    needed = F.when(F.col("n") * 100 <= SKETCH_SIZE * SIMILAR_PERCENT, exact).otherwise(MIN_SHARED)
-    listed = F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int")  # less those of this class alone
+    by_class = _rarest_values(classes).join(classes.select("id", F.col("n_shingles").alias("n"), "copies", *bits), "id")
+    listed = _listed(F.col("n"), SKETCH_SIZE, MIN_SHARED)
     common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
     member = F.struct("copies", common.alias("common"), "id", "n", "bits_0", "bits_1")
     return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), member.alias("member")).select("listed.value", "member")
@@ -139,6 +153,13 @@ def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(a, "u").join(b, "v").select("u", "v", "sketch_u", "sketch_v").mapInArrow(run, "u long, v long")
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The columns of `wanted` with the `text` of the document `id`."""
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), "text")
+    near, _ = split_by_keys(texts, ["id"], wanted)
+    return near.join(wanted, "id")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`shard`, `id` and packed shingle set of the documents in `wanted` (`id`, `shard`)."""
 
@@ -150,9 +171,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 here = batch.slice(s.first, len(s))
                 yield pa.RecordBatch.from_arrays([here.column(0), here.column(1), pa.array(packed, pa.binary())], names=["shard", "id", "shingles"])
 
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), "text")
-    near, _ = split_by_keys(texts, ["id"], wanted)
-    return near.join(wanted, "id").select("shard", "id", "text").mapInArrow(run, "shard int, id long, shingles binary")
+    return _texts(docs, wanted).select("shard", "id", "text").mapInArrow(run, "shard int, id long, shingles binary")
 
 
 def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -187,36 +206,74 @@ def _pair(a: Column, b: Column) -> list[Column]:
 
 
 def _first_round(lists: DataFrame) -> DataFrame:
-    """Each member of a list with the list's centre."""
-    centres = lists.groupBy("value").agg(F.max("member").alias("centre"))
+    """Each member of a list with the list's centres."""
     member, centre = F.col("member"), F.col("centre")
+    by_common = F.max_by("member", F.struct(member["common"], member["id"]))
+    centres = lists.groupBy("value").agg(F.array_distinct(F.array(F.max("member"), by_common)).alias("centres"))
+    centres = centres.select("value", F.explode("centres").alias("centre"))
     pairs = lists.join(centres, (lists["value"] == centres["value"]) & (member["id"] != centre["id"]) & _may_be_similar(member, centre))
     return pairs.select(*_pair(member, centre)).distinct()
 
 
-def _second_round(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of one list that are in different components and were not compared yet.
+def _mixed_lists(placed: DataFrame) -> DataFrame:
+    """Lists (`value`, `member`, `component`) whose members are in several components.
+
+    Adds the largest component, `main`, the first of the list's centres and the number of `members`.
+    """
+    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max("member").alias("centre"))
+    mixed = sizes.groupBy("value").agg(
+        F.max(F.struct("size", "component"))["component"].alias("main"),
+        F.max("centre")["id"].alias("centre"),
+        F.sum("size").alias("members"),
+        F.count(F.lit(1)).alias("parts"),
+    )
+    return placed.join(mixed.where("parts > 1"), "value")
+
+
+def _across_components(lists: DataFrame, may_be_similar) -> DataFrame:
+    """Pairs of one list that are in different components.
 
     One of two such members is outside the list's largest component, so those are joined with the list.
     """
+    a = lists.where("component != main").select("value", F.col("member").alias("a"), F.col("component").alias("in_a"))
+    b = lists.select("value", F.col("member").alias("b"), F.col("component").alias("in_b"))
+    pairs = a.join(b, (a["value"] == b["value"]) & (F.col("in_a") != F.col("in_b")) & may_be_similar(F.col("a"), F.col("b")))
+    return pairs.select(*_pair(F.col("a"), F.col("b")))
+
+
+def _longer_sketches(lists: DataFrame, docs: DataFrame) -> DataFrame:
+    """The members of `lists` in new lists, under the rarest values of longer sketches.
+
+    A member's `position` says how many of its values are rarer than the one it is listed under.
+    """
+    members = lists.groupBy("member.id").agg(F.any_value("member").alias("member"), F.any_value("component").alias("component"))
+    members = stored(members, "near-long-list-members")
+    texts = _texts(docs, members.select("id")).withColumnRenamed("id", "doc_id")
+    longer = sketches(texts, LONG_SKETCH_SIZE).select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
+    n = F.col("member")["n"]
+    alone = F.least(n, F.lit(LONG_SKETCH_SIZE)) - F.size("values")
+    listed = F.slice("values", 1, _listed(n, LONG_SKETCH_SIZE, LONG_MIN_SHARED))
+    by_class = _rarest_values(stored(longer, "near-long-sketches")).join(members, "id")
+    exploded = by_class.select("member", "component", alone.alias("alone"), F.posexplode(listed).alias("position", "listed"))
+    member = F.col("member").withField("position", F.col("alone") + F.col("position"))
+    return exploded.select("listed.value", member.alias("member"), "component")
+
+
+def _may_share_enough(a: Column, b: Column) -> Column:
+    """False if two sets cannot be similar when the value they are listed under is the rarest they share."""
+    most = F.least(a["n"] - a["position"], b["n"] - b["position"])
+    cut = F.greatest(a["n"], b["n"]) > LONG_SKETCH_SIZE
+    return _may_be_similar(a, b) & (cut | (100 * most >= SIMILAR_PERCENT * (a["n"] + b["n"] - most)))
+
+
+def _second_round(lists: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
+    """Members of one list that are in different components and were not compared yet."""
     component = F.coalesce("component", F.col("member")["id"]).alias("component")
     placed = lists.join(components, F.col("member")["id"] == F.col("id"), "left").select("value", "member", component)
-    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max("member").alias("centre"))
-    mixed = (
-        sizes.groupBy("value")
-        .agg(
-            F.max(F.struct("size", "component"))["component"].alias("main"),
-            F.max("centre")["id"].alias("centre"),
-            F.sum("size").alias("members"),
-            F.count(F.lit(1)).alias("parts"),
-        )
-        .where("parts > 1 and members > 2")
-    )
-    open_lists = stored(placed.join(mixed, "value").where("member.id != centre").select("value", "member", "component", "main"), "near-open-lists")
-    a = open_lists.where("component != main").select("value", F.col("member").alias("a"), F.col("component").alias("in_a"))
-    b = open_lists.select("value", F.col("member").alias("b"), F.col("component").alias("in_b"))
-    pairs = a.join(b, (a["value"] == b["value"]) & (F.col("in_a") != F.col("in_b")) & _may_be_similar(F.col("a"), F.col("b")))
-    return pairs.select(*_pair(F.col("a"), F.col("b"))).distinct()
+    mixed = stored(_mixed_lists(placed).where("members > 2 and member.id != centre"), "near-mixed-lists")
+    pairs = _across_components(mixed.where(F.col("members") <= SHORT_LIST), _may_be_similar)
+    longer = stored(_longer_sketches(mixed.where(F.col("members") > SHORT_LIST), docs), "near-long-lists")
+    return pairs.union(_across_components(_mixed_lists(longer), _may_share_enough)).distinct()
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -235,7 +292,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     )
     lists = stored(inverted_lists(classes), "near-lists")
     links = confirmed_links(_first_round(lists), classes, docs)
-    links = links.unionByName(confirmed_links(_second_round(lists, connected_components(links)), classes, docs))
+    links = links.unionByName(confirmed_links(_second_round(lists, connected_components(links), docs), classes, docs))
     # Documents of one class hang below its first document.
     components = connected_components(links)
     of_class = classes.join(components, "id", "left").select(
