@@ -28,8 +28,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates stays."""
-    return one_of_each_group(docs)
+    """One document of each group of near-duplicates stays; they share 80% of their five-word shingles."""
+    return one_of_each_group(docs, width=5)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Near-duplicate documents by bottom-k sketches, confirmed on their full word-pair sets.
+"""Near-duplicate documents by bottom-k sketches, confirmed on their full shingle sets.
 
-A document's set holds its distinct two-word shingles, as hashes.  Documents with equal sets form one
+A document's set holds its distinct shingles, runs of `width` words, as hashes.  Wider shingles are stricter,
+as each changed word changes `width` of them.  Documents with equal sets form one
 class; the rest works on classes.  A sketch keeps the k smallest hashes.  Two similar sets share most of
 their sketches, so they meet in the inverted list of at least one of their less common sketch values.
 Sketches of the union then estimate the similarity, and full sets decide.
@@ -38,15 +39,21 @@ CHUNK_DOCS = 2_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
 
-def shingle_sets(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct shingle hashes of all texts, and the bounds of each text's part."""
+def shingle_sets(texts: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct hashes of all texts' shingles of `width` words, and the bounds of each text's part.
+
+    All words of a shorter text are one shingle.
+    """
     starts, ends = texts.words()
     owner = texts.owner(starts)
     words = SpanHasher(LOWER[texts.data]).spans(starts, ends)
-    first = np.flatnonzero(owner[1:] == owner[:-1])
-    alone = np.flatnonzero(np.bincount(owner, minlength=len(texts))[owner] == 1)
-    hashes = np.concatenate((mix64(mix64(words[first] + np.uint64(1)) + words[first + 1]), words[alone]))
-    rows = np.concatenate((owner[first], owner[alone]))
+    counts = np.bincount(owner, minlength=len(texts))
+    left = np.cumsum(counts)[owner] - np.arange(len(owner))  # words from here to the end of the text
+    first = np.flatnonzero((left >= width) | (left == counts[owner]))
+    hashes, rows = words[first], owner[first]
+    for k in range(1, width):
+        longer = np.flatnonzero(left[first] > k)
+        hashes[longer] = mix64(mix64(hashes[longer] + np.uint64(1)) + words[first[longer] + k])
     order = np.lexsort((hashes, rows))
     hashes, rows = hashes[order], rows[order]
     new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])))[: len(rows)]
@@ -54,13 +61,13 @@ def shingle_sets(texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
-def sketches(docs: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+def sketches(docs: DataFrame, width: int, sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """`doc_id`, `n_shingles`, the set's 128-bit identity (`set_a`, `set_b`) and its `sketch`, for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in slices(batch.column(1)):
-                hashes, bounds = shingle_sets(s)
+                hashes, bounds = shingle_sets(s, width)
                 counts = np.diff(bounds)
                 totals = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(hashes + np.uint64(k))))) for k in (1, 2)]
                 sets = [(t[bounds[1:]] - t[bounds[:-1]]).view(np.int64) for t in totals]
@@ -160,13 +167,13 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return near.join(wanted, "id")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """`shard`, `id` and packed shingle set of the documents in `wanted` (`id`, `shard`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in slices(batch.column(2)):
-                hashes, bounds = shingle_sets(s)
+                hashes, bounds = shingle_sets(s, width)
                 packed = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 here = batch.slice(s.first, len(s))
                 yield pa.RecordBatch.from_arrays([here.column(0), here.column(1), pa.array(packed, pa.binary())], names=["shard", "id", "shingles"])
@@ -174,7 +181,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return _texts(docs, wanted).select("shard", "id", "text").mapInArrow(run, "shard int, id long, shingles binary")
 
 
-def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The pairs `u`, `v` whose full sets are similar.
 
     Pairs are dealt by the group of likely duplicates they belong to, so that a set travels once and not
@@ -197,7 +204,7 @@ def confirmed_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> Da
             good.append(100 * both >= SIMILAR_PERCENT * (len(of[u]) + len(of[v]) - both))
         return pairs.loc[np.array(good, dtype=bool), ["u", "v"]]
 
-    sets = _full_sets(docs, wanted).groupBy("shard")
+    sets = _full_sets(docs, wanted, width).groupBy("shard")
     return stored(dealt.groupBy("shard").cogroup(sets).applyInPandas(confirm, "u long, v long"), "near-links")
 
 
@@ -241,7 +248,7 @@ def _across_components(lists: DataFrame, may_be_similar) -> DataFrame:
     return pairs.select(*_pair(F.col("a"), F.col("b")))
 
 
-def _longer_sketches(lists: DataFrame, docs: DataFrame) -> DataFrame:
+def _longer_sketches(lists: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """The members of `lists` in new lists, under the rarest values of longer sketches.
 
     A member's `position` says how many of its values are rarer than the one it is listed under.
@@ -249,7 +256,7 @@ def _longer_sketches(lists: DataFrame, docs: DataFrame) -> DataFrame:
     members = lists.groupBy("member.id").agg(F.any_value("member").alias("member"), F.any_value("component").alias("component"))
     members = stored(members, "near-long-list-members")
     texts = _texts(docs, members.select("id")).withColumnRenamed("id", "doc_id")
-    longer = sketches(texts, LONG_SKETCH_SIZE).select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
+    longer = sketches(texts, width, LONG_SKETCH_SIZE).select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
     n = F.col("member")["n"]
     alone = F.least(n, F.lit(LONG_SKETCH_SIZE)) - F.size("values")
     listed = F.slice("values", 1, _listed(n, LONG_SKETCH_SIZE, LONG_MIN_SHARED))
@@ -266,23 +273,24 @@ def _may_share_enough(a: Column, b: Column) -> Column:
     return _may_be_similar(a, b) & (cut | (100 * most >= SIMILAR_PERCENT * (a["n"] + b["n"] - most)))
 
 
-def _second_round(lists: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
+def _second_round(lists: DataFrame, components: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     """Members of one list that are in different components and were not compared yet."""
     component = F.coalesce("component", F.col("member")["id"]).alias("component")
     placed = lists.join(components, F.col("member")["id"] == F.col("id"), "left").select("value", "member", component)
     mixed = stored(_mixed_lists(placed).where("members > 2 and member.id != centre"), "near-mixed-lists")
     pairs = _across_components(mixed.where(F.col("members") <= SHORT_LIST), _may_be_similar)
-    longer = stored(_longer_sketches(mixed.where(F.col("members") > SHORT_LIST), docs), "near-long-lists")
+    longer = stored(_longer_sketches(mixed.where(F.col("members") > SHORT_LIST), docs, width), "near-long-lists")
     return pairs.union(_across_components(_mixed_lists(longer), _may_share_enough)).distinct()
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, width: int) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` (smallest id reachable over links) and `kept`, for every row.
 
-    Documents without words have no shingles and no links; a single word is a shingle of its own.  Rows
-    with one `doc_id` count as one document.  A null id comes after all others.
+    Documents are linked if they share 80% of their shingles of `width` words.  Documents without words have
+    no shingles and no links; fewer than `width` words are one shingle.  Rows with one `doc_id` count as one
+    document.  A null id comes after all others.
     """
-    sketched = stored(sketches(docs), "near-sketches")
+    sketched = stored(sketches(docs, width), "near-sketches")
     filled = sketched.where("n_shingles > 0")
     classes = stored(
         filled.groupBy("set_a", "set_b", "n_shingles").agg(
@@ -291,8 +299,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         "near-classes",
     )
     lists = stored(inverted_lists(classes), "near-lists")
-    links = confirmed_links(_first_round(lists), classes, docs)
-    links = links.unionByName(confirmed_links(_second_round(lists, connected_components(links), docs), classes, docs))
+    links = confirmed_links(_first_round(lists), classes, docs, width)
+    second = _second_round(lists, connected_components(links), docs, width)
+    links = links.unionByName(confirmed_links(second, classes, docs, width))
     # Documents of one class hang below its first document.
     components = connected_components(links)
     of_class = classes.join(components, "id", "left").select(
@@ -308,16 +317,16 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, width: int = 5) -> DataFrame:
     """The documents less all near-duplicates of a document with a smaller id; columns unchanged.
 
     Documents with a null id always stay.
     """
-    found = near_duplicate_components(docs).where(~F.col("kept"))
+    found = near_duplicate_components(docs, width).where(~F.col("kept"))
     gone = free_name(docs, "gone")
     return docs.join(found.select(F.col("doc_id").alias(gone)).distinct(), docs["doc_id"].cast("long") == F.col(gone), "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Near-duplicate component of every document."""
-    return near_duplicate_components(documents(spark, base_dir))
+    """Near-duplicate component of every document, by its word pairs."""
+    return near_duplicate_components(documents(spark, base_dir), width=2)

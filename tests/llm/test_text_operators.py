@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from loanlens.llm import bpe, host_rules, line_dedup, near_dedup, repeated_passages
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,11 +71,12 @@ def test_line_dedup_matches_a_plain_count(make_docs, rows):
         assert tuple(r[name]) == (len(lines), len(lines) - len(kept))
 
 
-def test_near_duplicates_match_comparing_all_pairs(make_docs, rows):
+@pytest.mark.parametrize("width", [2, 5])
+def test_near_duplicates_match_comparing_all_pairs(make_docs, rows, width):
     sets = {}
     for i, t, _ in rows:
         w = WORDS.findall((t or "").translate({i: i + 32 for i in range(65, 91)}))
-        sets[i] = {tuple(w[k : k + 2]) for k in range(max(len(w) - 1, min(len(w), 1)))}
+        sets[i] = {tuple(w[k : k + width]) for k in range(max(len(w) - width + 1, min(len(w), 1)))}
     order = sorted(sets, key=lambda i: (i is None, i))
     root = {i: i for i in order}
     for _ in order:  # enough passes for labels to settle
@@ -86,10 +88,19 @@ def test_near_duplicates_match_comparing_all_pairs(make_docs, rows):
                     root[a] = root[b] = low
         if not changed:
             break
-    got = near_dedup.near_duplicate_components(make_docs(rows)).collect()
+    got = near_dedup.near_duplicate_components(make_docs(rows), width).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), root[i]) for i in order}
 
 
+def test_pipeline_keeps_documents_with_scattered_changes(spark, make_docs):
+    """20 of 500 words changed leave 85% of the word pairs in common, but only 66% of the five-word shingles."""
+    words = [f"w{i}" for i in range(500)]
+    scattered = [f"new{i}" if i % 25 == 12 else w for i, w in enumerate(words)]
+    one_place = words[:240] + [f"new{i}" for i in range(20)] + words[260:]
+    docs = make_docs([(i, " ".join(w), "s") for i, w in enumerate((words, scattered, one_place))])
+    assert {r["doc_id"] for r in corpus_pipeline.near_dedup(spark, docs, "").collect()} == {0, 1}
+
+
 def test_rule_measures_match_plain_python(make_docs, rows):
     measured, name = host_rules.with_measures(make_docs(rows))
     texts = {i: t or "" for i, t, _ in rows}
