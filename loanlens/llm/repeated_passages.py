@@ -1,17 +1,12 @@
-"""Removing long byte strings that occur more than once in a corpus, found by suffix sorting.
+"""Removing long byte strings that occur more than once in a corpus, found by anchored fingerprints.
 
-The method is bucket-pointer refinement on a sample of suffixes.  Suffixes start out in buckets by
-their first q bytes.  A bucket with one suffix is finished; the others are refined by the buckets
-of later offsets until all suffixes agree over the wanted length or stand alone.
-
-Bucket identifiers are hashes of the bytes they stand for.  The identifier for twice the length then
-follows from those of two offsets without sorting the whole corpus, and buckets can be counted by a
-distributed aggregate.  Suffixes are sampled by content: each window of the wanted length has one anchor,
-the q bytes in it with the smallest hash, so equal windows have equal anchors wherever they stand.
-Consecutive windows with one anchor are refined together.
+Only equality over the wanted length matters and not the order of suffixes, so no suffixes are sorted:
+strings are compared by hashes, which a distributed aggregate can count.  Each window of the wanted length
+has one anchor, the q bytes in it with the smallest hash, so equal windows have equal anchors wherever they
+stand.  Consecutive windows with one anchor form a stretch and are compared together.
 
 1. Anchors are counted by their q bytes.  Most are alone, and so are their windows.
-2. The rest is refined by all bytes that the anchor's windows cover.  What repeats is a duplicate as a whole.
+2. The other stretches are compared by all bytes that their windows cover.  What repeats is a duplicate as a whole.
 3. Where several different stretches share an anchor, their single windows are compared.
 """
 
