@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,10 +33,8 @@ def pieces(text: bytes) -> list[bytes]:
     return [text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES)]
 
 
-def build_dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary from evenly spread pieces of the texts; raw text if there are too few to train one."""
-    parts = [p for t in texts for p in pieces(t)]
-    parts = parts[:: max(1, len(parts) // MAX_DICTIONARY_PIECES)]
+def build_dictionary(parts: list[bytes]) -> bytes:
+    """A dictionary from pieces of texts; raw text if there are too few to train one."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts, level=3).as_bytes()
     except zstandard.ZstdError:
@@ -67,18 +65,60 @@ class QualityModel:
         self.good, self.bad, self.weights = good, bad, weights
 
 
+def _spread_pieces(sample: DataFrame, chosen: list[Row]) -> dict[int, list[bytes]]:
+    """By label, evenly spread pieces of the `chosen` texts (`doc_id`, `label`, `size`): under 2 * MAX_DICTIONARY_PIECES."""
+    totals, first = {0: 0, 1: 0}, {}
+    for r in chosen:
+        first[r["doc_id"]] = totals[r["label"]]
+        totals[r["label"]] += -(-r["size"] // PIECE_BYTES)
+    steps = {label: max(1, n // MAX_DICTIONARY_PIECES) for label, n in totals.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_binary(batch.column(2))):
+                if doc_id in first:
+                    skipped = -first[doc_id] % steps[label]
+                    parts = pieces(text.as_py())[skipped :: steps[label]]
+                    number = first[doc_id] + skipped + steps[label] * np.arange(len(parts))
+                    labels = np.full(len(parts), label, dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(labels), pa.array(number.astype(np.int64)), pa.array(parts, pa.binary())], names=["label", "number", "piece"]
+                    )
+
+    found = sorted(sample.select("doc_id", "label", "text").mapInArrow(run, "label int, number long, piece binary").collect())
+    return {k: [bytes(r["piece"]) for r in found if r["label"] == k] for k in (0, 1)}
+
+
+def _calibration_rows(sample: DataFrame, chosen: list[Row], good: bytes, bad: bytes) -> np.ndarray:
+    """Label and features of the `chosen` texts, in their order."""
+    place = {r["doc_id"]: i for i, r in enumerate(chosen)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = CompressedSizes(good, bad)
+        for batch in batches:
+            ids, labels, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_binary(batch.column(2))
+            rows = [(place[i], [label, *sizes(t.as_py())]) for i, label, t in zip(ids, labels, texts) if i in place]
+            columns = [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "row"])
+
+    found = sorted(sample.select("doc_id", "label", "text").mapInArrow(run, "place int, row array<double>").collect())
+    return np.array([r["row"] for r in found], dtype=np.float64).reshape(-1, 1 + N_FEATURES)
+
+
 def fit_quality(sample: DataFrame) -> QualityModel:
     """Fit on a bounded sample with `label` (1: good) and `text`, ordered by a hash of the id so that reruns agree.
 
+    Each `doc_id` has one row.  Texts stay in the tasks; only sizes, dictionary pieces and features are collected.
+
     The dictionaries come from every other text and the calibration from the rest, as a dictionary
     knows its own texts too well.  A class without texts gets an empty dictionary.
     """
-    rows = [(r["label"], r["text"].encode()) for r in sample.orderBy(F.xxhash64("doc_id"), "doc_id").toLocalIterator()]
-    for_dictionary, for_calibration = rows[::2], rows[1::2]
-    good, bad = (build_dictionary([t for label, t in for_dictionary if label == k]) for k in (1, 0))
-    sizes = CompressedSizes(good, bad)
-    features = np.array([sizes(t) for _, t in for_calibration], dtype=np.float64).reshape(-1, N_FEATURES)
-    return QualityModel(good, bad, fit_logistic(features, np.array([label for label, _ in for_calibration], dtype=np.float64)))
+    sizes = sample.select("doc_id", "label", F.octet_length("text").alias("size"))
+    rows = sizes.orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    parts = _spread_pieces(sample, rows[::2])
+    good, bad = (build_dictionary(parts[k]) for k in (1, 0))
+    calibration = _calibration_rows(sample, rows[1::2], good, bad)
+    return QualityModel(good, bad, fit_logistic(calibration[:, 1:], calibration[:, 0]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str] | None = None) -> tuple[DataFrame, str]:

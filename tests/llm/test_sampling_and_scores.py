@@ -116,3 +116,24 @@ def test_quality_separates_unseen_texts(spark):
     scored, name = quality.score_quality(good(labelled(spark, 2, shout)), model)
     right = [(r[name] >= 0.7) == (r["label"] == 1) for r in scored.collect()]
     assert np.mean(right) >= 0.97, np.mean(right)
+
+
+def test_quality_fit_leaves_long_texts_in_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_DICTIONARY_PIECES", 10)
+    rng = random.Random(4)
+    rows = [(i, i % 2, "".join(rng.choice("abcde ") for _ in range(30_000))) for i in range(40)]
+    sample = spark.createDataFrame(rows, "doc_id long, label int, text string")
+    fetched = []
+
+    def counted(fetch):
+        def run(self, *args, **kwargs):
+            found = list(fetch(self, *args, **kwargs))
+            fetched.extend(len(x) for row in found for x in row if isinstance(x, (str, bytes, bytearray)))
+            return iter(found) if fetch.__name__ == "toLocalIterator" else found
+
+        return run
+
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(sample), name, counted(getattr(type(sample), name)))
+    quality.fit_quality(sample)
+    assert 0 < sum(fetched) <= 2 * 20 * quality.PIECE_BYTES
