@@ -106,10 +106,11 @@ ARCHIVE_COLUMNS = [
 def write_archive(perf: DataFrame, folder: str) -> None:
     """Write records to Parquet partitioned by reporting year, replacing earlier output.
 
-    Rows are clustered by year before the write so each task writes few files.
+    Rows are clustered by year before the write so each task writes few files; a large year takes several tasks.
     """
     year = F.substring("monthly_reporting_period", 1, 4)
-    parquet.write_table(perf.withColumn("reporting_year", year).repartition("reporting_year"), folder, ["reporting_year"])
+    clustered = perf.withColumn("reporting_year", year).hint("rebalance", F.col("reporting_year"))
+    parquet.write_table(clustered, folder, ["reporting_year"])
 
 
 def read_archive_year(spark: SparkSession, folder: str, year: str) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from loanlens.operators import history, latest
+from loanlens.plans import performance
 
 SCHEMA = (
     "loan_sequence_number string, monthly_reporting_period string, current_actual_upb string, "
@@ -80,3 +83,18 @@ def test_upb_amounts_sum_exactly(spark):
     ]
     r = history.delinquency_summary(_df(spark, rows)).first()
     assert r["loans"] == 3 and r["upb"] == 0.3
+
+
+def test_archive_splits_a_large_year_over_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    perf = spark.range(0, 200_000, 1, 8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("loan_sequence_number"),
+        F.when(F.col("id") % 100 == 0, "201101").otherwise("201203").alias("monthly_reporting_period"),
+    )
+    spark.conf.set(size, "1m")
+    try:
+        performance.write_archive(perf, str(tmp_path / "archive"))
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "archive" / "reporting_year=2012").glob("part-*"))) > 1
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 200_000
