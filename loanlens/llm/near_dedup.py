@@ -35,6 +35,8 @@ MIN_SHARED = 10
 SHORT_LIST = 32
 LONG_SKETCH_SIZE = 512
 LONG_MIN_SHARED = 350
+# A signature has one bit per sketch value, in so many 64-bit words; 1 in 400 unrelated pairs passes it.
+SIGNATURE_WORDS = 8
 CHUNK_DOCS = 2_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
@@ -61,8 +63,17 @@ def shingle_sets(texts: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
+def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One bit for each of the sketch values between two bounds, as a row of 64-bit words."""
+    bits = np.zeros((len(bounds) - 1, SIGNATURE_WORDS), dtype=np.uint64)
+    bit = (values >> np.uint64(3)) % np.uint64(64 * SIGNATURE_WORDS)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    np.bitwise_or.at(bits, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return bits
+
+
 def sketches(docs: DataFrame, width: int, sketch_size: int = SKETCH_SIZE) -> DataFrame:
-    """`doc_id`, `n_shingles`, the set's 128-bit identity (`set_a`, `set_b`) and its `sketch`, for every row."""
+    """`doc_id`, `n_shingles`, the set's 128-bit identity (`set_a`, `set_b`), its `sketch` and that one's `signature`, for every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,15 +85,17 @@ def sketches(docs: DataFrame, width: int, sketch_size: int = SKETCH_SIZE) -> Dat
                 kept = np.arange(len(hashes)) - np.repeat(bounds[:-1], counts) < sketch_size
                 offsets = np.concatenate(([0], np.cumsum(np.minimum(counts, sketch_size)))).astype(np.int32)
                 sketch = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[kept].view(np.int64)))
+                words = pa.array(np.arange(len(s) + 1, dtype=np.int32) * SIGNATURE_WORDS)
+                signature = pa.ListArray.from_arrays(words, pa.array(signatures(hashes[kept], offsets).ravel().view(np.int64)))
                 ids = batch.column(0).slice(s.first, len(s))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(counts.astype(np.int64)), *map(pa.array, sets), sketch],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
+                    [ids, pa.array(counts.astype(np.int64)), *map(pa.array, sets), sketch, signature],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "signature"],
                 )
 
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     return docs.select(ids.alias("doc_id"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
+        run, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>, signature array<long>"
     )
 
 
@@ -104,35 +117,24 @@ def _listed(n: Column, sketch_size: int, min_shared: int) -> Column:
 def inverted_lists(classes: DataFrame) -> DataFrame:
     """`value` and `member`: the sketch values under which each class is listed.
 
-    A member has its id and size, a 128-bit signature of its sketch, and sorts by its rank as a centre.
+    A member has its id and size, the signature of its sketch, and sorts by its rank as a centre.
 
     Sets that share `t` of `k` values have one in common among the first `k - t + 1` of each, in any order
     that all classes use.  The order here is by how few classes have a value, which keeps lists short.
     Values of a single class come first and need no list.
     """
-    bits = [F.aggregate("sketch", F.lit(0).cast("long"), _set_bit(k)).alias(f"bits_{k}") for k in (0, 1)]
+    bits = [F.col("signature")[k].alias(f"bits_{k}") for k in range(SIGNATURE_WORDS)]
     by_class = _rarest_values(classes).join(classes.select("id", F.col("n_shingles").alias("n"), "copies", *bits), "id")
     listed = _listed(F.col("n"), SKETCH_SIZE, MIN_SHARED)
     common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
-    member = F.struct("copies", common.alias("common"), "id", "n", "bits_0", "bits_1")
+    member = F.struct("copies", common.alias("common"), "id", "n", *[f"bits_{k}" for k in range(SIGNATURE_WORDS)])
     return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), member.alias("member")).select("listed.value", "member")
 
 
-def _set_bit(half: int):
-    """Adds a sketch value to one of the two 64-bit halves of a class's 128-bit signature."""
-
-    def add(bits: Column, value: Column) -> Column:
-        bit = F.shiftrightunsigned(value, 3).bitwiseAND(F.lit(127))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-        return F.when(F.floor(bit / 64) == half, bits.bitwiseOR(mask)).otherwise(bits)
-
-    return add
-
-
 def _may_be_similar(a: Column, b: Column) -> Column:
     """False if sizes or signatures rule out a link.  MIN_SHARED common values set about as many common bits."""
     sizes = 100 * F.least(a["n"], b["n"]) >= SIMILAR_PERCENT * F.greatest(a["n"], b["n"])
-    bits = sum(F.bit_count(a[f"bits_{k}"].bitwiseAND(b[f"bits_{k}"])) for k in (0, 1))
+    bits = sum(F.bit_count(a[f"bits_{k}"].bitwiseAND(b[f"bits_{k}"])) for k in range(SIGNATURE_WORDS))
     return sizes & ((bits >= MIN_SHARED - 3) | (F.least(a["n"], b["n"]) < SKETCH_SIZE))
 
 
@@ -294,7 +296,8 @@ def near_duplicate_components(docs: DataFrame, width: int) -> DataFrame:
     filled = sketched.where("n_shingles > 0")
     classes = stored(
         filled.groupBy("set_a", "set_b", "n_shingles").agg(
-            F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("sketch").alias("sketch")
+            F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("sketch").alias("sketch"),
+            F.min("signature").alias("signature"),
         ),
         "near-classes",
     )
