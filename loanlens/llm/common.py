@@ -49,5 +49,6 @@ def split_by_keys(df: DataFrame, keys: list[str], named: DataFrame) -> tuple[Dat
     second part a shuffle before an exact join of the first.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BUCKETS)).cast("int")
-    used = F.broadcast(named.select(bucket.alias("used_bucket")).distinct())
-    return df.join(used, bucket == F.col("used_bucket"), "left_semi"), df.join(used, bucket == F.col("used_bucket"), "left_anti")
+    name = free_name(df, "used_bucket")
+    used = F.broadcast(named.select(bucket.alias(name)).distinct())
+    return df.join(used, bucket == F.col(name), "left_semi"), df.join(used, bucket == F.col(name), "left_anti")

@@ -1,8 +1,8 @@
 """Quality rules for documents, judged per document and per host.
 
 Rule failures of single documents are added up by host.  Small hosts say little, so each
-host's failure rate is shrunk towards the rate of all hosts with a beta prior fitted to the
-host rates themselves.  Documents of hosts that still fail too often are rejected as well.
+host's failure rate is shrunk towards the rate of all hosts with a beta prior.  The prior is as wide
+as the host rates differ beyond what chance explains.  Documents of hosts that still fail too often are rejected as well.
 """
 
 from __future__ import annotations
@@ -92,16 +92,18 @@ def with_measures(docs: DataFrame, text: str = "text", keep: list[str] | None =
 def host_verdicts(judged: DataFrame, host: str, failed: str, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
     """Per host: documents, failures, shrunk failure rate and whether the host passes.
 
-    The beta prior has the mean and variance of the host rates.  With fewer than two hosts, or
-    no difference between them, every host gets the common rate.
+    The beta prior has the mean of the host rates, and their variance less the part that hosts of these
+    sizes would show by chance.  If nothing is left of it, every host gets the common rate.
     """
     hosts = judged.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
-    mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
-    if variance:
-        strength = max(mean * (1 - mean) / variance - 1, 0.0)
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("n_docs"))).first()
+    # Rates of equally good hosts vary by mean * (1 - mean) / n_docs.
+    beyond_chance = (variance or 0.0) - mean * (1 - mean) * chance if mean is not None else 0.0
+    if beyond_chance > 0:
+        strength = max(mean * (1 - mean) * (1 - chance) / beyond_chance - 1, 0.0)
         shrunk = (F.col("n_failed") + strength * mean) / (F.col("n_docs") + strength)
     else:
         shrunk = F.lit(mean)

@@ -35,7 +35,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3,
 
     With no rows the weights are 0; with one class only, the ridge keeps them finite.
     """
-    x = np.column_stack([np.ones(len(labels)), features.reshape(len(labels), -1)])
+    x = np.column_stack([np.ones(len(labels)), features])
     w = np.zeros(x.shape[1])
 
     def loss(w: np.ndarray) -> float:
@@ -57,5 +57,5 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3,
 
 
 def probability(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    z = weights[0] + features.reshape(len(features), -1) @ weights[1:]
+    z = weights[0] + np.column_stack([features]) @ weights[1:]
     return 1 / (1 + np.exp(-np.clip(z, -500, 500)))

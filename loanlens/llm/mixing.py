@@ -96,8 +96,9 @@ def sampling_plan(sized: DataFrame) -> DataFrame:
 
 
 def _copies(key: Column) -> Column:
-    extra = (_band(key) < F.col("band")) | (key <= F.col("last_key"))
-    return (F.col("epochs") + F.coalesce(extra, F.lit(False)).cast("long")).cast("long")
+    """How often a row is taken by the plan `p` of its source."""
+    extra = (_band(key) < F.col("p.band")) | (key <= F.col("p.last_key"))
+    return (F.col("p.epochs") + F.coalesce(extra, F.lit(False)).cast("long")).cast("long")
 
 
 def mix_documents(docs: DataFrame, seed: int = 42) -> DataFrame:
@@ -134,6 +135,6 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words the mix takes of every document, with the size and target of its source."""
     sized = stored(_sized(documents(spark, base_dir), seed=42), "mix-sizes")
     plan = sampling_plan(sized).withColumnRenamed("source", "s")
-    return sized.join(plan, F.col("source").eqNullSafe(F.col("s"))).select(
+    return sized.join(plan.alias("p"), F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _copies(F.col("key"))).alias("taken")
     )

@@ -42,19 +42,22 @@ def word_buckets(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (start, end, sum) of a score sequence, in one pass (Ruzzo and Tompa).
 
-    Only positive scores can start or end a segment, so the scan visits those alone.
+    Only positive scores can start or end a segment, so the scan visits those alone.  A segment whose
+    left sum is not below that of a later one is never looked at again, which keeps the scan linear.
     """
     sums = np.concatenate(([0.0], np.cumsum(scores)))
     found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum through
+    rising: list[int] = []  # places in `found` that later segments may still join, by rising left sum
     for i in np.flatnonzero(scores > 0):
         start, end, left, right = int(i), int(i) + 1, float(sums[i]), float(sums[i + 1])
         while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= left:
-                j -= 1
-            if j < 0 or found[j][3] >= right:
+            while rising and found[rising[-1]][2] >= left:
+                rising.pop()
+            if not rising or found[rising[-1]][3] >= right:
+                rising.append(len(found))
                 found.append((start, end, left, right))
                 break
+            j = rising.pop()
             start, left = found[j][0], found[j][2]
             del found[j:]
     return [(s, e, right - left) for s, e, left, right in found]

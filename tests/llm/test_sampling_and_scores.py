@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from loanlens.llm import mixing, quality, sharding, toxicity, vector_search
+from loanlens.llm import host_rules, mixing, quality, sharding, toxicity, vector_search
 
 
 def test_shards_are_even_and_reproducible(make_docs):
@@ -88,6 +88,31 @@ def test_maximal_segments_match_their_definition():
         assert [(a, b) for a, b, _ in got] == [(a, b) for a, b, _ in split(scores)]
 
 
+def test_maximal_segments_of_a_long_clean_text_take_one_pass():
+    scores = np.tile([1.0, -1.5], 300_000)  # each segment starts lower than all before
+    assert len(toxicity.maximal_segments(scores)) == 300_000
+
+
+def test_small_hosts_are_not_rejected_for_bad_luck(spark):
+    rng = random.Random(6)
+    rows = [(f"h{i}", rng.random() < 0.3) for i in range(3_000) for _ in range(1 + i % 3)]
+    fair = host_rules.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed")
+    assert fair.where("not host_passes").count() == 0
+    bad = [("bad", True)] * 40 + [("bad", False)] * 4
+    bad += [(f"big{i}", rng.random() < 0.1) for i in range(20) for _ in range(50)]
+    judged = host_rules.host_verdicts(spark.createDataFrame(bad, "host string, failed boolean"), "host", "failed")
+    assert [r["host"] for r in judged.where("not host_passes").collect()] == ["bad"]
+
+
+def test_scores_without_labelled_texts(spark):
+    nothing = labelled(spark, 1, list).limit(0)
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    toxic, name = toxicity.score_toxicity(docs, toxicity.fit_toxicity(nothing))
+    assert [r[name]["score"] for r in toxic.collect()] == [0.5, 0.5]
+    good, name = quality.score_quality(docs, quality.fit_quality(nothing))
+    assert [r[name] for r in good.collect()] == [0.5, 0.5]
+
+
 def labelled(spark, seed, marked):
     rng = random.Random(seed)
     rows = []

@@ -141,5 +141,5 @@ def test_empty_tables_and_clashing_columns(make_docs):
         lambda d: bpe.encode_documents(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))[0],
     ):
         assert run(make_docs([])).count() == 0
-        clash = make_docs([(1, "one two", "s"), (2, None, None)]).selectExpr("*", "1 AS measures", "2 AS body", "3 AS lines", "4 AS gone", "5 AS drops", "6 AS tag")
+        clash = make_docs([(1, "one two", "s"), (2, None, None)]).selectExpr("*", "1 AS measures", "2 AS body", "3 AS lines", "4 AS gone", "5 AS drops", "6 AS tag", "7 AS used_bucket", "8 AS epochs", "9 AS band", "10 AS last_key")
         assert run(clash).count() in (0, 2)
