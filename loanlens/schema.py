@@ -30,7 +30,21 @@ PERFORMANCE_FIELDS: list[tuple[int, str]] = [
     (3, "CURRENT_LOAN_DELINQUENCY_STATUS"),
     (8, "ZERO_BALANCE_CODE"),
 ]
-PERFORMANCE_LAYOUT_FIELDS = 11
+# All fields of the performance file, in order.
+PERFORMANCE_COLUMNS = [
+    "loan_sequence_number",
+    "monthly_reporting_period",
+    "current_actual_upb",
+    "current_loan_delinquency_status",
+    "loan_age",
+    "remaining_months_to_maturity",
+    "repurchase_flag",
+    "modification_flag",
+    "zero_balance_code",
+    "zero_balance_effective_date",
+    "current_interest_rate",
+]
+PERFORMANCE_LAYOUT_FIELDS = len(PERFORMANCE_COLUMNS)
 PERFORMANCE_MIN_FIELDS = 9
 
 # Credit score bounds: valid range and fixed min-max scaling bounds.
