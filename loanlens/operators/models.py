@@ -116,29 +116,77 @@ class LogisticFit:
         return with_x.withColumn("probability", prob).drop("_x")
 
 
-def _objective_sums(rows: DataFrame, theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Log-loss, gradient and Hessian over the rows `x`, `y` at `theta` (intercept last).
+def _objective_sums(rows: DataFrame, thetas: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+    """Log-loss, gradient and Hessian of several fits, each at its own `theta` (intercept last), in one pass.
 
-    Every task adds up its own rows and Spark adds up the tasks, so the driver gets one matrix.
+    Fit k takes the rows `x`, `y` whose `part` is below k.  Every task adds up its own rows and Spark adds up
+    the tasks, so the driver gets one matrix per fit.
     """
-    d = len(theta)
+    d = len(next(iter(thetas.values())))
+    size = 1 + d + d * d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 + d + d * d)
+        total = {k: np.zeros(size) for k in thetas}
         for batch in batches:
-            y = batch.column(1).to_numpy()
-            x = np.column_stack([batch.column(0).flatten().to_numpy().reshape(len(y), d - 1), np.ones(len(y))])
-            margin = x @ theta
-            p = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
-            total[0] += np.sum(np.logaddexp(0, margin) - y * margin)
-            total[1 : d + 1] += x.T @ (p - y)
-            total[d + 1 :] += ((x * (p * (1 - p))[:, None]).T @ x).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["i", "value"])
-
-    sums = rows.mapInArrow(run, "i long, value double").groupBy("i").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(1 + d + d * d)
-    total[sums["i"].to_numpy()] = sums["value"].to_numpy()
-    return total[0], total[1 : d + 1], total[d + 1 :].reshape(d, d)
+            every_y, part = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            every_x = np.column_stack([batch.column(0).flatten().to_numpy().reshape(len(every_y), d - 1), np.ones(len(every_y))])
+            for k, theta in thetas.items():
+                x, y = every_x[part < k], every_y[part < k]
+                margin = x @ theta
+                p = 1 / (1 + np.exp(-np.clip(margin, -700, 700)))
+                total[k][0] += np.sum(np.logaddexp(0, margin) - y * margin)
+                total[k][1 : d + 1] += x.T @ (p - y)
+                total[k][d + 1 :] += ((x * (p * (1 - p))[:, None]).T @ x).ravel()
+        for k, sums in total.items():
+            columns = [pa.array(np.full(size, k)), pa.array(np.arange(size)), pa.array(sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["fit", "i", "value"])
+
+    sums = rows.mapInArrow(run, "fit long, i long, value double").groupBy("fit", "i").agg(F.sum("value").alias("value")).toArrow()
+    fit, i, value = (sums[c].to_numpy() for c in ("fit", "i", "value"))
+    total = {k: np.zeros(size) for k in thetas}
+    for k in thetas:
+        total[k][i[fit == k]] = value[fit == k]
+    return {k: (t[0], t[1 : d + 1], t[d + 1 :].reshape(d, d)) for k, t in total.items()}
+
+
+def fit_logistic_by_part(rows: DataFrame, n_predictors: int, fits: list[int], c: float = DEFAULT_C, max_steps: int = 100) -> dict[int, LogisticFit]:
+    """L2 logistic regressions on nested parts of the rows, by damped Newton steps taken together.
+
+    `rows` has the predictors `x` (array), the label `y` (double) and an integer `part`; fit k learns from the
+    parts below k.  A step that does not lower a fit's objective is halved.  Steps end at the limit of double
+    precision, whatever the number of predictors is.
+    """
+    penalty = np.append(np.ones(n_predictors), 0.0)
+
+    def objectives(thetas: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+        return {
+            k: (c * loss + 0.5 * penalty @ thetas[k] ** 2, c * gradient + penalty * thetas[k], c * hessian + np.diag(penalty))
+            for k, (loss, gradient, hessian) in _objective_sums(rows, thetas).items()
+        }
+
+    found: dict[int, LogisticFit] = {}
+    theta = {k: np.zeros(len(penalty)) for k in fits}
+    now = objectives(theta) if fits else {}
+    steps: dict[int, np.ndarray] = {}
+    taken = dict.fromkeys(fits, 0)
+    while theta:
+        for k in [k for k in theta if k not in steps]:
+            # Least squares also covers saturated probabilities, which leave no curvature in some direction.
+            step = np.linalg.lstsq(now[k][2], now[k][1], rcond=1e-15)[0]
+            taken[k] += 1
+            small = np.abs(step).max() <= 1e-11 * max(1.0, np.abs(theta[k]).max())
+            if small or taken[k] > max_steps:
+                end = theta.pop(k) - step * small
+                found[k] = LogisticFit(end[:-1], float(end[-1]), taken[k])
+            else:
+                steps[k] = step
+        if steps:
+            for k, new in objectives({k: theta[k] - step for k, step in steps.items()}).items():
+                if new[0] > now[k][0] + 1e-12 * abs(now[k][0]) and np.abs(steps[k]).max() > 1e-12:
+                    steps[k] = steps[k] / 2
+                else:
+                    theta[k], now[k] = theta[k] - steps.pop(k), new
+    return found
 
 
 def fit_logistic(
@@ -149,36 +197,12 @@ def fit_logistic(
     n_train: int | None = None,
     max_steps: int = 100,
 ) -> LogisticFit:
-    """L2 logistic regression with inverse strength `c` on unscaled predictors, by damped Newton steps.
-
-    A step that does not lower the objective is halved.  Steps end at the limit of double precision,
-    whatever the number of predictors is.
-    """
+    """L2 logistic regression with inverse strength `c` on unscaled predictors, fitted on all rows of `train`."""
     first = train.select(features).first()
     if first is None or n_train == 0:
         raise ValueError("no training rows")
-    rows = train.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
-    penalty = np.append(np.ones(first[0].size), 0.0)
-
-    def objective(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        loss, gradient, hessian = _objective_sums(rows, theta)
-        return c * loss + 0.5 * penalty @ theta**2, c * gradient + penalty * theta, c * hessian + np.diag(penalty)
-
-    theta = np.zeros(len(penalty))
-    value, gradient, hessian = objective(theta)
-    for k in range(max_steps):
-        # Least squares also covers saturated probabilities, which leave no curvature in some direction.
-        step = np.linalg.lstsq(hessian, gradient, rcond=1e-15)[0]
-        small = np.abs(step).max() <= 1e-11 * max(1.0, np.abs(theta).max())
-        if small:
-            return LogisticFit(theta[:-1] - step[:-1], float(theta[-1] - step[-1]), k + 1)
-        new = objective(theta - step)
-        while new[0] > value + 1e-12 * abs(value) and np.abs(step).max() > 1e-12:
-            step = step / 2
-            new = objective(theta - step)
-        theta = theta - step
-        value, gradient, hessian = new
-    return LogisticFit(theta[:-1], float(theta[-1]), max_steps)
+    rows = train.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"), F.lit(0).alias("part"))
+    return fit_logistic_by_part(rows, first[0].size, [1], c, max_steps)[1]
 
 
 def fit_boosted_trees(

@@ -28,3 +28,7 @@ def delivery_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "state_codes")
+
+
+def disposition_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "disposition_items")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["loan_origination", "monthly_performance", "delivery_lines", "state_codes", "orders", "lineitem"]
+TABLES = ["loan_origination", "monthly_performance", "delivery_lines", "disposition_items", "state_codes", "orders", "lineitem"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
