@@ -80,7 +80,7 @@ def run_feature_job(canonical: DataFrame, output_path: str) -> DataFrame:
 def origination_feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the feature job into a fresh shared folder and return the written table."""
     out = f"{workspace.new_run_dir(spark, 'features')}/feature.parquet"
-    run_feature_job(canonical_origination(spark, base_dir), out)
+    run_feature_job(features.canonical_origination(tables.origination_fields(spark, base_dir)), out)
     return spark.read.parquet(out)
 
 

@@ -22,7 +22,7 @@ def run_label_job(perf: DataFrame, output_path: str) -> None:
 def default_label_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the label job into a fresh shared folder and return the written table."""
     out = f"{workspace.new_run_dir(spark, 'labels')}/label.parquet"
-    run_label_job(tables.monthly_performance(spark, base_dir), out)
+    run_label_job(tables.performance_text(spark, base_dir), out)
     return spark.read.parquet(out)
 
 

@@ -262,26 +262,28 @@ def boosted_trees_on_pca_predictions(spark: SparkSession, base_dir: str, trees:
 
 
 def compare_models(d: Design, trees: int = models.DEFAULT_TREES) -> DataFrame:
-    """Predictions of both models on every design row, tagged with the model name."""
+    """Predictions of both models on every design row, tagged with the model name; one pass over the rows."""
     lr = models.fit_logistic(d.train, n_train=d.n_train)
     gbt = models.fit_boosted_trees(d.train, trees=trees)
     d.release()
-    return models.predict(lr, d.rows, ID_COLUMNS).withColumn("model", F.lit(LOGISTIC)).unionByName(
-        models.predict(gbt, d.rows, ID_COLUMNS).withColumn("model", F.lit(BOOSTED))
-    )
+    boosted = gbt.transform(d.rows).select(*ID_COLUMNS, "features", models.positive_probability().alias("boosted"))
+    by_model = [(LOGISTIC, "probability"), (BOOSTED, "boosted")]
+    each = F.array(*[F.struct(F.col(p).alias("probability"), F.lit(name).alias("model")) for name, p in by_model])
+    scored = lr.transform(boosted).select(*ID_COLUMNS, F.explode(each).alias("by_model")).select(*ID_COLUMNS, "by_model.*")
+    return models.with_class(scored)
 
 
-def model_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return metrics.metrics_report(compare_models(design(spark, base_dir)))
+def model_metrics_table(spark: SparkSession, base_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
+    return metrics.metrics_report(compare_models(design(spark, base_dir), trees))
 
 
-def model_confusion_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    preds = compare_models(design(spark, base_dir))
+def model_confusion_table(spark: SparkSession, base_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
+    preds = compare_models(design(spark, base_dir), trees)
     return metrics.confusion_matrix(preds.where(F.col("split") == "test"), ["model"])
 
 
-def model_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    preds = compare_models(design(spark, base_dir))
+def model_roc_auc(spark: SparkSession, base_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
+    preds = compare_models(design(spark, base_dir), trees)
     return metrics.roc_auc(preds.where(F.col("split") == "test"), ["model"])
 
 
@@ -294,21 +296,23 @@ def write_comparison(preds: DataFrame, sink: MetricsTable) -> None:
     preds.unpersist()
 
 
-def model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_comparison_job(spark: SparkSession, base_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
     sink = MetricsTable(spark, workspace.new_run_dir(spark, "model-comparison"))
     sink.reset()
-    write_comparison(compare_models(design(spark, base_dir)), sink)
+    write_comparison(compare_models(design(spark, base_dir), trees), sink)
     return sink.metrics()
 
 
-def model_comparison_pca_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_comparison_pca_job(spark: SparkSession, base_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
     sink = MetricsTable(spark, workspace.new_run_dir(spark, "model-comparison-pca"))
     sink.reset()
-    write_comparison(compare_models(_pca_design(design(spark, base_dir))), sink)
+    write_comparison(compare_models(_pca_design(design(spark, base_dir)), trees), sink)
     return sink.metrics()
 
 
-def default_model_refresh(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+def default_model_refresh(
+    spark: SparkSession, base_dir: str, run_dir: str | None = None, trees: int = models.DEFAULT_TREES
+) -> DataFrame:
     """Label table, feature table, then the model comparison on what was written.
 
     All steps write below `run_dir` (default: a fresh folder) and replace what they wrote there before.
@@ -321,7 +325,7 @@ def default_model_refresh(spark: SparkSession, base_dir: str, run_dir: str | Non
     train = dataset.training_table(spark.read.parquet(feature_path), spark.read.parquet(label_path))
     sink = MetricsTable(spark, f"{run}/report")
     sink.reset()
-    write_comparison(compare_models(build_design(train)), sink)
+    write_comparison(compare_models(build_design(train), trees), sink)
     return sink.confusion()
 
 

@@ -114,8 +114,10 @@ def write_archive(perf: DataFrame, folder: str) -> None:
 
 
 def read_archive_year(spark: SparkSession, folder: str, year: str) -> DataFrame:
-    """Read back only the part files of one year, selected by a path pattern."""
-    return parquet.read_glob(spark, f"{folder}/reporting_year={year}/part-*")
+    """Read back only the part files of one year; a year without records gives no rows."""
+    columns = ", ".join(f"{c} {'timestamp' if c == 'received_at' else 'string'}" for c in [*ARCHIVE_COLUMNS, "reporting_year"])
+    archive = spark.read.schema(columns).option("pathGlobFilter", "part-*").parquet(folder)
+    return archive.where(F.col("reporting_year") == year)
 
 
 def performance_parquet_archive(spark: SparkSession, base_dir: str) -> DataFrame:
