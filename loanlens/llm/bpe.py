@@ -239,6 +239,11 @@ class BytePairTokenizer:
                 out.append(b"".join(map(known.__getitem__, ws)))
         return out
 
+    def forget(self) -> None:
+        """Free the words remembered so far; they only save time."""
+        self._encoded.clear()
+        self._right_pairs.clear()
+
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
 
@@ -278,6 +283,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep: list[str] | Non
                 fields = [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
                 encoded = pa.StructArray.from_arrays(fields, names=ENCODED_FIELDS.names)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], encoded], names=[*keep, name])
+        tokenizer.forget()  # the worker goes on to other stages
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:-1], T.StructField(name, ENCODED_FIELDS)])), name
 
