@@ -35,8 +35,9 @@ MIN_SHARED = 10
 SHORT_LIST = 32
 LONG_SKETCH_SIZE = 512
 LONG_MIN_SHARED = 350
-# A signature has one bit per sketch value, in so many 64-bit words; 1 in 400 unrelated pairs passes it.
-SIGNATURE_WORDS = 8
+# A signature has one bit per sketch value, in so many 64-bit words; 1 in 20 unrelated pairs passes it.
+# More words let fewer pass, but each list entry carries them.
+SIGNATURE_WORDS = 4
 CHUNK_DOCS = 2_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
