@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens import schema
-from loanlens.operators import dataset, features, metrics, models
+from loanlens.operators import boosted_trees, dataset, features, metrics, models
 from loanlens.operators.ranking import with_row_index
 from loanlens.operators.reports import MetricsTable
 from loanlens.plans import common
@@ -207,6 +207,16 @@ def boosted_tree_feature_importance(spark: SparkSession, base_dir: str, trees: i
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
+def second_order_boosted_trees(spark: SparkSession, base_dir: str, trees: int = models.DEFAULT_TREES) -> DataFrame:
+    """Fit second-order boosted trees on the training rows, save them, and return the saved nodes."""
+    d = design(spark, base_dir)
+    fitted = boosted_trees.fit_trees(d.train, d.predictors, trees)
+    d.release()
+    path = workspace.new_run_dir(spark, "boosted-tree-model")
+    fitted.save(spark, path)
+    return spark.read.schema(boosted_trees.TREE_COLUMNS).parquet(path)
+
+
 def _pca(d: Design, k: int = models.DEFAULT_PCA_COMPONENTS) -> models.PcaFit:
     return models.fit_pca(d.train, k=k)
 
