@@ -7,6 +7,7 @@ Training rows are packed into blocks once.  A block numbers the distinct values
 over it is a handful of array operations.  One pass per tree level adds up gradients by node, predictor and
 distinct value; Spark merges these sums, accumulates them in value order and keeps the best split.  What is
 shuffled thus follows the number of distinct values, and the driver gets one row per node and predictor.
+Nodes that have become small are finished in one task each, which spares the data further passes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MIN_GAIN = 1e-6
 STORE_EVERY = 10
 # A task merges the sums of this many blocks at a time, so that they never pile up.
 MERGE_BLOCKS = 16
+# A node of at most so many rows fits one task, which then finishes it with all nodes below.
+FINISH_ROWS = 20_000
 
 TREE_COLUMNS = "tree int, node int, feature string, threshold double, gain double, value double, rows long"
 _BLOCK_COLUMNS = "codes array<int>, values array<double>, widths array<int>, labels array<double>, scores array<double>"
@@ -172,34 +175,90 @@ def _best_splits(sums: DataFrame) -> DataFrame:
     return merged.selectExpr("node", "feature", "value", *totals).groupBy("node", "feature").agg(split).select("node", "feature", "best.*")
 
 
-def _grow(blocks: DataFrame, trees: list[Tree], depth: int, learning_rate: float) -> Tree:
-    """The next tree, level by level; `trees` are those that the blocks' scores lack."""
-    tree = Tree(depth)
-    tree.rows[1] = 0
+_SPLIT_SUMS = ["g_below", "h_below", "rows_below", "g_all", "h_all", "rows_all"]
+
+
+def _split_rows(x: np.ndarray, g: np.ndarray, h: np.ndarray) -> tuple:
+    """The best split of these rows: predictor, gain (None without a split), threshold and the sums of both sides."""
+    def strength(g, h):
+        return g * g / (h + L2)
+
+    order = np.argsort(x, axis=0)
+    ordered = np.take_along_axis(x, order, axis=0)
+    g_below, h_below = (np.cumsum(w[order], axis=0)[:-1] for w in (g, h))
+    g_all, h_all = g.sum(), h.sum()
+    gain = strength(g_below, h_below) + strength(g_all - g_below, h_all - h_below) - strength(g_all, h_all)
+    gain[(ordered[1:] == ordered[:-1]) | (np.minimum(h_below, h_all - h_below) < MIN_CURVATURE)] = -np.inf
+    if gain.size == 0 or gain.max() <= MIN_GAIN:
+        return 0, None, None, None, None, None, g_all, h_all, len(g)
+    i, j = np.unravel_index(gain.argmax(), gain.shape)
+    return j, gain[i, j], ordered[i + 1, j], g_below[i, j], h_below[i, j], i + 1, g_all, h_all, len(g)
 
-    def settle(node: int, g: float, h: float, rows: int) -> None:
-        tree.value[node] = -learning_rate * g / (h + L2)
-        tree.rows[node] = rows
 
-    growing = [1]
+def _finished(blocks: DataFrame, trees: list[Tree], tree: Tree, nodes: list[int]) -> DataFrame:
+    """Splits of `nodes` and of all below them.  The rows of each node go to one task, so they must be few."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _blocks(batch):
+                at = tree.nodes(len(block.labels), block.predictor)
+                rows = np.flatnonzero(np.isin(at, nodes))
+                p = 1 / (1 + np.exp(-block.scores_after(trees)[rows]))
+                x = block.values[block.codes[:, rows]].T
+                ends = np.arange(len(rows) + 1, dtype=np.int32) * x.shape[1]
+                columns = [pa.array(at[rows]), pa.ListArray.from_arrays(pa.array(ends), pa.array(x.ravel())), pa.array(p - block.labels[rows]), pa.array(p * (1 - p))]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "x", "g", "h"])
+
+    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        waiting, found = [(key[0], np.stack(rows["x"]), rows["g"].to_numpy(), rows["h"].to_numpy())], []
+        while waiting:
+            node, x, g, h = waiting.pop()
+            split = _split_rows(x, g, h)
+            found.append((node, *split))
+            if split[1] is not None and 2 * node < 1 << tree.depth:
+                low = x[:, split[0]] < split[2]
+                waiting += [(2 * node, x[low], g[low], h[low]), (2 * node + 1, x[~low], g[~low], h[~low])]
+        return pd.DataFrame(found, columns=["node", "feature", "gain", "value", *_SPLIT_SUMS]).astype({"rows_below": "Int64"})
+
+    sums = ", ".join(f"{c} {'long' if c.startswith('rows') else 'double'}" for c in _SPLIT_SUMS)
+    rows = blocks.mapInArrow(run, "node long, x array<double>, g double, h double")
+    return rows.groupBy("node").applyInPandas(finish, f"node long, feature long, gain double, value double, {sums}")
+
+
+def _grow(blocks: DataFrame, trees: list[Tree], n_rows: int, depth: int, learning_rate: float) -> Tree:
+    """The next tree; `trees` are those that the blocks' scores lack.
+
+    Nodes of many rows are split level by level.  One of at most FINISH_ROWS rows is finished in one go, with all below it.
+    """
+    tree = Tree(depth)
+    tree.rows[1] = n_rows
+
+    def take(s: Row) -> list[int]:
+        """Add a split, and return the children that may be split again."""
+        node = s["node"]
+        sums = {node: [s[f"{c}_all"] for c in ("g", "h", "rows")]}
+        if s["gain"] is not None and s["gain"] > MIN_GAIN:
+            tree.gain[node], tree.feature[node], tree.threshold[node] = s["gain"], s["feature"], s["value"]
+            sums[2 * node] = [s[f"{c}_below"] for c in ("g", "h", "rows")]
+            sums[2 * node + 1] = [a - b for a, b in zip(sums[node], sums[2 * node])]
+        for n, (g, h, rows) in sums.items():
+            tree.value[n] = -learning_rate * g / (h + L2)
+            tree.rows[n] = rows
+        # A node with less curvature cannot leave enough on both sides.
+        return [n for n, (_, h, _) in sums.items() if n > node and n < 1 << depth and h >= 2 * MIN_CURVATURE * (1 - 1e-9)]
+
+    growing = [1] if n_rows else []
     while growing:
+        few = [n for n in growing if tree.rows[n] <= FINISH_ROWS]
+        many = [n for n in growing if tree.rows[n] > FINISH_ROWS]
+        finished = _finished(blocks, trees, tree, few).collect() if few else []  # at most one row per node
         best: dict[int, Row] = {}
-        for s in _best_splits(_value_sums(blocks, trees, tree, growing)).collect():  # one row per node and predictor
+        for s in _best_splits(_value_sums(blocks, trees, tree, many)).collect() if many else []:  # one row per node and predictor
             if s["node"] not in best or (s["gain"] or 0) > (best[s["node"]]["gain"] or 0):
                 best[s["node"]] = s
-        growing = []
-        for node, s in best.items():
-            settle(node, s["g_all"], s["h_all"], s["rows_all"])
-            if s["gain"] is None or s["gain"] <= MIN_GAIN:
-                continue
-            tree.gain[node], tree.feature[node], tree.threshold[node] = s["gain"], s["feature"], s["value"]
-            below = [s[f"{c}_below"] for c in ("g", "h", "rows")]
-            above = [s[f"{c}_all"] - b for c, b in zip(("g", "h", "rows"), below)]
-            for child, (g, h, rows) in ((2 * node, below), (2 * node + 1, above)):
-                settle(child, g, h, rows)
-                # A node with less curvature cannot leave enough on both sides.
-                if child < 1 << depth and h >= 2 * MIN_CURVATURE * (1 - 1e-9):
-                    growing.append(child)
+        growing = [child for s in best.values() for child in take(s)]
+        for s in finished:
+            take(s)
     return tree
 
 
@@ -215,10 +274,11 @@ def fit_trees(
         return spark.read.schema(_BLOCK_COLUMNS).parquet(f"{run_dir}/{step}")
 
     blocks = stored(_pack(train), 0)
+    n_rows = blocks.agg(F.coalesce(F.sum(F.size("labels")), F.lit(0))).first()[0]
     recent: list[Tree] = []
     nodes: list[tuple] = []
     for number in range(1, trees + 1):
-        tree = _grow(blocks, recent, depth, learning_rate)
+        tree = _grow(blocks, recent, n_rows, depth, learning_rate)
         nodes += [(number, *node) for node in tree.table(predictors)]
         recent.append(tree)
         if len(recent) == STORE_EVERY and number < trees:

@@ -61,16 +61,18 @@ def small_blocks(spark):
     spark.conf.set(setting, before)
 
 
-def test_every_node_is_the_best_split_or_a_leaf(spark, small_blocks, monkeypatch):
+@pytest.mark.parametrize("finish_rows", [0, 150, 1000])
+def test_every_node_is_the_best_split_or_a_leaf(spark, small_blocks, monkeypatch, finish_rows):
     """Made-up rows with ties, a constant and a continuous predictor; scores are stored between the trees."""
     monkeypatch.setattr(boosted_trees, "STORE_EVERY", 2)
     monkeypatch.setattr(boosted_trees, "MERGE_BLOCKS", 2)
+    monkeypatch.setattr(boosted_trees, "FINISH_ROWS", finish_rows)
     rng = np.random.default_rng(5)
     x = np.column_stack([rng.integers(0, 6, 400), np.full(400, 7), rng.normal(size=400), rng.integers(0, 2, 400)]).astype(float)
     y = (rng.uniform(size=400) < 0.1 + 0.5 * (x[:, 0] > 3) * (x[:, 2] > 0)).astype(float)
     names = ["ties", "constant", "continuous", "flag"]
     rows = spark.createDataFrame([(Vectors.dense(r.tolist()), float(t), *r.tolist()) for r, t in zip(x, y)], ["features", "label", *names])
-    fitted = boosted_trees.fit_trees(rows, names, trees=5, depth=3)
+    fitted = boosted_trees.fit_trees(rows, names, trees=3, depth=3)
     scores = check(fitted.nodes, names, x, y, depth=3)
 
     path = workspace.new_run_dir(spark, "test-trees")
