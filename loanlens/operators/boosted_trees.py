@@ -167,7 +167,8 @@ def _best_splits(sums: DataFrame) -> DataFrame:
     below, above, whole = (
         strength.format(g=g, h=h) for g, h in (("g_below", "h_below"), ("(g_all - g_below)", "(h_all - h_below)"), ("g_all", "h_all"))
     )
-    gain = f"CASE WHEN least(h_below, h_all - h_below) >= {MIN_CURVATURE} AND h_below IS NOT NULL THEN {below} + {above} - {whole} END"
+    # Nothing is below the first value, which leaves its sums null.
+    gain = f"CASE WHEN h_below IS NOT NULL AND least(h_below, h_all - h_below) >= {MIN_CURVATURE} THEN {below} + {above} - {whole} END"
     merged = sums.repartition("node", "feature").groupBy("node", "feature", "value").agg(*[F.sum(c).alias(c) for c in ("g", "h", "rows")])
     split = F.expr(
         f"max(struct({gain} AS gain, value, g_below, h_below, rows_below, g_all, h_all, rows_all)) AS best"
@@ -180,6 +181,7 @@ _SPLIT_SUMS = ["g_below", "h_below", "rows_below", "g_all", "h_all", "rows_all"]
 
 def _split_rows(x: np.ndarray, g: np.ndarray, h: np.ndarray) -> tuple:
     """The best split of these rows: predictor, gain (None without a split), threshold and the sums of both sides."""
+
     def strength(g, h):
         return g * g / (h + L2)
 
