@@ -6,7 +6,8 @@ class; the rest works on classes.  A sketch keeps the k smallest hashes.  Two si
 their sketches, so they meet in the inverted list of at least one of their less common sketch values.
 Sketches of the union then estimate the similarity, and full sets decide.
 
-Lists are compared in two rounds so that a large group of copies never yields all its pairs.  First every
+Most values are rare.  Members of lists of up to 8 are compared with each other at once.
+Longer lists are compared in two rounds, so that a large group of copies never yields all its pairs.  First every
 member is compared with the centres of its list: the class with most copies and the one whose values are
 most common, as edited copies resemble their original more than each other.  Only members that are still
 in different components after that are compared with each other: directly in short lists, while members of
@@ -31,6 +32,8 @@ SIMILAR_PERCENT = 80
 SKETCH_SIZE = 32
 # Two sets with 80% in common share fewer than 10 of 32 sketch values once in 10^9 cases.
 MIN_SHARED = 10
+# Values that so few classes have give all pairs of their lists at once.
+PAIRED_LIST = 8
 # Lists longer than this are refined with longer sketches; the same odds hold for 350 of 512 values.
 SHORT_LIST = 32
 LONG_SKETCH_SIZE = 512
@@ -116,7 +119,7 @@ def _listed(n: Column, sketch_size: int, min_shared: int) -> Column:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """`value` and `member`: the sketch values under which each class is listed.
+    """`value`, its number of `classes` and `member`: the sketch values under which each class is listed.
 
     A member has its id and size, the signature of its sketch, and sorts by its rank as a centre.
 
@@ -129,7 +132,7 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     listed = _listed(F.col("n"), SKETCH_SIZE, MIN_SHARED)
     common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
     member = F.struct("copies", common.alias("common"), "id", "n", *[f"bits_{k}" for k in range(SIGNATURE_WORDS)])
-    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), member.alias("member")).select("listed.value", "member")
+    return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), member.alias("member")).select("listed.*", "member")
 
 
 def _may_be_similar(a: Column, b: Column) -> Column:
@@ -215,14 +218,26 @@ def _pair(a: Column, b: Column) -> list[Column]:
     return [F.least(a["id"], b["id"]).alias("u"), F.greatest(a["id"], b["id"]).alias("v")]
 
 
-def _first_round(lists: DataFrame) -> DataFrame:
+def _short_list_pairs(lists: DataFrame) -> DataFrame:
+    """All members of a list with each other."""
+    a, b = (lists.select("value", F.col("member").alias(x)) for x in "ab")
+    pairs = a.join(b, (a["value"] == b["value"]) & (F.col("a")["id"] < F.col("b")["id"]) & _may_be_similar(F.col("a"), F.col("b")))
+    return pairs.select(F.col("a")["id"].alias("u"), F.col("b")["id"].alias("v"))
+
+
+def _centre_pairs(lists: DataFrame) -> DataFrame:
     """Each member of a list with the list's centres."""
     member, centre = F.col("member"), F.col("centre")
     by_common = F.max_by("member", F.struct(member["common"], member["id"]))
     centres = lists.groupBy("value").agg(F.array_distinct(F.array(F.max("member"), by_common)).alias("centres"))
     centres = centres.select("value", F.explode("centres").alias("centre"))
     pairs = lists.join(centres, (lists["value"] == centres["value"]) & (member["id"] != centre["id"]) & _may_be_similar(member, centre))
-    return pairs.select(*_pair(member, centre)).distinct()
+    return pairs.select(*_pair(member, centre))
+
+
+def _rank(member: Column) -> Column:
+    """Orders members as their structs do, without carrying their signatures."""
+    return F.struct(member["copies"].alias("copies"), member["common"].alias("common"), member["id"].alias("id"))
 
 
 def _mixed_lists(placed: DataFrame) -> DataFrame:
@@ -230,7 +245,7 @@ def _mixed_lists(placed: DataFrame) -> DataFrame:
 
     Adds the largest component, `main`, the first of the list's centres and the number of `members`.
     """
-    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max("member").alias("centre"))
+    sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("size"), F.max(_rank(F.col("member"))).alias("centre"))
     mixed = sizes.groupBy("value").agg(
         F.max(F.struct("size", "component"))["component"].alias("main"),
         F.max("centre")["id"].alias("centre"),
@@ -303,8 +318,10 @@ def near_duplicate_components(docs: DataFrame, width: int) -> DataFrame:
         "near-classes",
     )
     lists = stored(inverted_lists(classes), "near-lists")
-    links = confirmed_links(_first_round(lists), classes, docs, width)
-    second = _second_round(lists, connected_components(links), docs, width)
+    long_lists = lists.where(F.col("classes") > PAIRED_LIST)
+    first = _short_list_pairs(lists.where(F.col("classes") <= PAIRED_LIST)).union(_centre_pairs(long_lists)).distinct()
+    links = confirmed_links(first, classes, docs, width)
+    second = _second_round(long_lists, connected_components(links), docs, width)
     links = links.unionByName(confirmed_links(second, classes, docs, width))
     # Documents of one class hang below its first document.
     components = connected_components(links)
