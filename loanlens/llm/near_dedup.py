@@ -34,13 +34,15 @@ SKETCH_SIZE = 32
 MIN_SHARED = 10
 # Values that so few classes have give all pairs of their lists at once.
 PAIRED_LIST = 8
-# Lists longer than this are refined with longer sketches; the same odds hold for 350 of 512 values.
+# Lists longer than this are refined with longer sketches; the same odds hold for 72 of 128 values.
 SHORT_LIST = 32
-LONG_SKETCH_SIZE = 512
-LONG_MIN_SHARED = 350
-# A signature has one bit per sketch value, in so many 64-bit words; 1 in 20 unrelated pairs passes it.
-# More words let fewer pass, but each list entry carries them.
+LONG_SKETCH_SIZE = 128
+LONG_MIN_SHARED = 72
+# A signature has one bit for each of a set's smallest hashes, in so many 64-bit words.  Similar sets have
+# 26 bits in common, with the same odds; unrelated ones have 13 on average and 26 once in a million pairs.
+SIGNATURE_VALUES = 64
 SIGNATURE_WORDS = 4
+MIN_COMMON_BITS = 26
 CHUNK_DOCS = 2_000
 _LAST_ID = (1 << 63) - 1  # stands for a null document id
 
@@ -68,7 +70,7 @@ def shingle_sets(texts: TextSlice, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One bit for each of the sketch values between two bounds, as a row of 64-bit words."""
+    """One bit for each of the values between two bounds, as a row of 64-bit words."""
     bits = np.zeros((len(bounds) - 1, SIGNATURE_WORDS), dtype=np.uint64)
     bit = (values >> np.uint64(3)) % np.uint64(64 * SIGNATURE_WORDS)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -77,7 +79,12 @@ def signatures(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, width: int, sketch_size: int = SKETCH_SIZE) -> DataFrame:
-    """`doc_id`, `n_shingles`, the set's 128-bit identity (`set_a`, `set_b`), its `sketch` and that one's `signature`, for every row."""
+    """`doc_id`, `n_shingles`, the set's 128-bit identity (`set_a`, `set_b`), its `sketch` and its `signature`, for every row."""
+
+    def smallest(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.diff(bounds)
+        kept = np.arange(len(hashes)) - np.repeat(bounds[:-1], counts) < k
+        return hashes[kept], np.concatenate(([0], np.cumsum(np.minimum(counts, k)))).astype(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,11 +93,10 @@ def sketches(docs: DataFrame, width: int, sketch_size: int = SKETCH_SIZE) -> Dat
                 counts = np.diff(bounds)
                 totals = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(hashes + np.uint64(k))))) for k in (1, 2)]
                 sets = [(t[bounds[1:]] - t[bounds[:-1]]).view(np.int64) for t in totals]
-                kept = np.arange(len(hashes)) - np.repeat(bounds[:-1], counts) < sketch_size
-                offsets = np.concatenate(([0], np.cumsum(np.minimum(counts, sketch_size)))).astype(np.int32)
-                sketch = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[kept].view(np.int64)))
+                values, offsets = smallest(hashes, bounds, sketch_size)
+                sketch = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
                 words = pa.array(np.arange(len(s) + 1, dtype=np.int32) * SIGNATURE_WORDS)
-                signature = pa.ListArray.from_arrays(words, pa.array(signatures(hashes[kept], offsets).ravel().view(np.int64)))
+                signature = pa.ListArray.from_arrays(words, pa.array(signatures(*smallest(hashes, bounds, SIGNATURE_VALUES)).ravel().view(np.int64)))
                 ids = batch.column(0).slice(s.first, len(s))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(counts.astype(np.int64)), *map(pa.array, sets), sketch, signature],
@@ -121,7 +127,7 @@ def _listed(n: Column, sketch_size: int, min_shared: int) -> Column:
 def inverted_lists(classes: DataFrame) -> DataFrame:
     """`value`, its number of `classes` and `member`: the sketch values under which each class is listed.
 
-    A member has its id and size, the signature of its sketch, and sorts by its rank as a centre.
+    A member has its id and size, its signature, and sorts by its rank as a centre.
 
     Sets that share `t` of `k` values have one in common among the first `k - t + 1` of each, in any order
     that all classes use.  The order here is by how few classes have a value, which keeps lists short.
@@ -136,10 +142,15 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(a: Column, b: Column) -> Column:
-    """False if sizes or signatures rule out a link.  MIN_SHARED common values set about as many common bits."""
+    """False if sizes or signatures rule out a link.
+
+    Two small sets share fewer values: half as many bits as the smaller one has values are certain enough
+    from 32 values on, and still smaller sets are not ruled out by bits.
+    """
+    smaller = F.least(a["n"], b["n"])
     sizes = 100 * F.least(a["n"], b["n"]) >= SIMILAR_PERCENT * F.greatest(a["n"], b["n"])
     bits = sum(F.bit_count(a[f"bits_{k}"].bitwiseAND(b[f"bits_{k}"])) for k in range(SIGNATURE_WORDS))
-    return sizes & ((bits >= MIN_SHARED - 3) | (F.least(a["n"], b["n"]) < SKETCH_SIZE))
+    return sizes & ((bits >= F.least(smaller / 2, F.lit(MIN_COMMON_BITS))) | (smaller < 32))
 
 
 def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -162,7 +173,9 @@ def _estimated_similar(pairs: DataFrame, classes: DataFrame) -> DataFrame:
             passes = pa.array(shared * SKETCH_SIZE >= MIN_SHARED * size)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["u", "v"]).filter(passes)
 
-    a, b = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "uv")
+    pairs = stored(pairs, "near-candidates")
+    near, _ = split_by_keys(classes.select("id", "sketch"), ["id"], pairs.select(F.explode(F.array("u", "v")).alias("id")))
+    a, b = (near.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")) for x in "uv")
     return pairs.join(a, "u").join(b, "v").select("u", "v", "sketch_u", "sketch_v").mapInArrow(run, "u long, v long")
 
 

@@ -71,8 +71,10 @@ def test_line_dedup_matches_a_plain_count(make_docs, rows):
         assert tuple(r[name]) == (len(lines), len(lines) - len(kept))
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicates_match_comparing_all_pairs(make_docs, rows, width):
+@pytest.mark.parametrize("width, paired, short", [(2, 8, 32), (5, 8, 32), (2, 0, 2)])
+def test_near_duplicates_match_comparing_all_pairs(make_docs, rows, monkeypatch, width, paired, short):
+    monkeypatch.setattr(near_dedup, "PAIRED_LIST", paired)
+    monkeypatch.setattr(near_dedup, "SHORT_LIST", short)
     sets = {}
     for i, t, _ in rows:
         w = WORDS.findall((t or "").translate({i: i + 32 for i in range(65, 91)}))
