@@ -117,3 +117,23 @@ def rate_by_seller_servicer(loans: DataFrame) -> DataFrame:
     return rates.select(
         "seller", "servicer", (F.col("seller") != F.col("servicer")).alias("transferred"), "loans", "defaults", "default_rate"
     )
+
+
+def record_spans(records: DataFrame) -> DataFrame:
+    """Per loan: number of `records`, `first_period` and `last_period` by text.
+
+    Text extremes make Spark sort all records, while numbers are kept in a hash table with one entry per loan.
+    So periods of six digits are compared as numbers, which orders them alike.  Any other period is grouped
+    by its text, and only these few groups are compared as text.
+    """
+    loan, period = "loan_sequence_number", F.col("monthly_reporting_period")
+    month = F.when(period.rlike(r"\A[0-9]{6}\z"), period.cast("int"))
+    text = lambda number: F.lpad(F.col(number).cast("string"), 6, "0")
+    groups = records.groupBy(loan, F.when(month.isNull(), period).alias("other")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(month).alias("first"), F.max(month).alias("last")
+    )
+    return groups.groupBy(loan).agg(
+        F.sum("n").alias("records"),
+        F.min(F.coalesce("other", text("first"))).alias("first_period"),
+        F.max(F.coalesce("other", text("last"))).alias("last_period"),
+    )

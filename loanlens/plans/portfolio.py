@@ -47,17 +47,13 @@ def servicer_transfer_default_rates(spark: SparkSession, base_dir: str) -> DataF
 def orphan_performance_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Performance loan numbers with no origination delivery, with their record span.
 
-    Records are summarised per loan first (combining map-side), so the
-    anti-join sees one row per loan on each side.
+    Records are summarised per loan first (combining map-side), so the join
+    sees one row per loan on each side.  An anti-join would not do: Spark may
+    move it below the summary, and then all records of a loan meet in one task.
     """
-    perf = tables.monthly_performance(spark, base_dir)
-    summary = perf.groupBy(LOAN).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("monthly_reporting_period").alias("first_period"),
-        F.max("monthly_reporting_period").alias("last_period"),
-    )
-    delivered = tables.loan_origination(spark, base_dir).select(LOAN).distinct()
-    return summary.join(delivered, LOAN, "left_anti")
+    summary = portfolio.record_spans(tables.monthly_performance(spark, base_dir))
+    delivered = tables.loan_origination(spark, base_dir).select(LOAN, F.lit(True).alias("delivered")).distinct()
+    return summary.join(delivered, LOAN, "left").where("delivered IS NULL").drop("delivered")
 
 
 def loans_without_history(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from loanlens.operators import history, latest
+from loanlens.operators import history, latest, portfolio
 from loanlens.plans import performance
+from loanlens.plans.portfolio import orphan_performance_loans
 
 SCHEMA = (
     "loan_sequence_number string, monthly_reporting_period string, current_actual_upb string, "
@@ -98,3 +99,17 @@ def test_archive_splits_a_large_year_over_tasks(spark, tmp_path):
         spark.conf.unset(size)
     assert len(list((tmp_path / "archive" / "reporting_year=2012").glob("part-*"))) > 1
     assert spark.read.parquet(str(tmp_path / "archive")).count() == 200_000
+
+
+def test_record_spans_compare_periods_as_text(spark):
+    rows = [("A", "201002"), ("A", "200912"), ("A", "200912"), ("B", "0999"), ("B", "201001"), ("B", None), ("C", None), ("D", "000102")]
+    spans = portfolio.record_spans(spark.createDataFrame(rows, "loan_sequence_number string, monthly_reporting_period string"))
+    assert sorted(tuple(r) for r in spans.collect()) == [
+        ("A", 3, "200912", "201002"), ("B", 3, "0999", "201001"), ("C", 1, None, None), ("D", 1, "000102", "000102")
+    ]
+
+
+def test_orphan_loans_are_matched_after_their_records_are_summarised(spark, sf_small):
+    orphans = orphan_performance_loans(spark, sf_small)
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
