@@ -177,12 +177,9 @@ WINDOW_LOAN_SCHEMA = T.StructType(
 )
 
 
-def window_loan_counts(stream: DataFrame, days: int = 7) -> DataFrame:
-    """Running counts of 90+-day records per (7-day receipt window, loan), kept in state.
-
-    No watermark: a late record still updates its window.
-    """
-    serious = stream.where(st.is_serious_delinquency("current_loan_delinquency_status"))
+def window_loan_counts(batch: DataFrame, days: int = 7) -> DataFrame:
+    """Number of 90+-day records of a batch per (7-day receipt window, loan)."""
+    serious = batch.where(st.is_serious_delinquency("current_loan_delinquency_status"))
     return serious.groupBy(F.window("received_at", f"{days} days").alias("w"), LOAN).agg(
         F.count(F.lit(1)).alias("records")
     ).select(
@@ -191,10 +188,12 @@ def window_loan_counts(stream: DataFrame, days: int = 7) -> DataFrame:
 
 
 def merge_window_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Updated state rows carry running totals, so they replace the stored ones."""
-    keys = ["window_start", "window_end", LOAN]
-    kept = stored.join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch.select(stored.columns))
+    """Counts of the batch are added to the stored ones, so a late record still updates its window.
+
+    The stored table is the only state: it holds each batch once and needs no executor's memory.
+    """
+    both = stored.unionByName(window_loan_counts(batch))
+    return both.groupBy("window_start", "window_end", LOAN).agg(F.sum("records").alias("records"))
 
 
 def windows_summary(table: DataFrame) -> DataFrame:

@@ -76,6 +76,34 @@ def test_receipt_slices_are_bounded_and_cover_everything(spark, sf_small):
     assert staged.count() == perf.count()
 
 
+def test_a_longer_history_has_no_more_slices(spark, monkeypatch):
+    from loanlens.streaming import source
+
+    monkeypatch.setattr(source, "MIN_ROWS_PER_SLICE", 10)
+    for n in (200, 2000):
+        history = spark.range(n).selectExpr("id", "timestamp_seconds(1262304000 + id * 3600) AS received_at")
+        assert len(source.receipt_slices(history, "received_at")) == source.SLICES_PER_HISTORY
+    folder = workspace.new_run_dir(spark, "test-slice-files")
+    assert source.stage_history(history, folder, files_per_slice=4) == source.SLICES_PER_HISTORY
+    staged = spark.read.parquet(folder)
+    assert len(staged.inputFiles()) == 4 * source.SLICES_PER_HISTORY
+    assert staged.distinct().count() == staged.count() == 2000
+
+
+def test_late_records_are_added_to_their_receipt_window(spark):
+    from loanlens.streaming import jobs
+
+    cols = "loan_sequence_number string, current_loan_delinquency_status string, received_at timestamp"
+    day = lambda d: dt.datetime(2010, 1, d, 12)
+    batches = [[("A", "3", day(7)), ("A", "0", day(8)), ("B", "4", day(14))], [("A", "5", day(8)), ("C", "3", day(9)), ("B", "4", day(9))]]
+    table = VersionedTable(spark, workspace.new_run_dir(spark, "test-windows"), jobs.WINDOW_LOAN_SCHEMA)
+    on_batch = jobs.apply_each_batch(table, jobs.merge_window_counts)
+    for i, rows in [*enumerate(batches), (1, batches[1])]:  # the last one is a replay
+        on_batch(spark.createDataFrame(rows, cols), i)
+    got = jobs.windows_summary(table.current()).select(F.dayofmonth("window_start"), "records", "loans")
+    assert sorted(spark_rows(got)) == [(7, 4, 3), (14, 1, 1)]
+
+
 def test_feature_state_drops_loan_when_latest_delivery_fails(spark):
     import datetime as dt
 
