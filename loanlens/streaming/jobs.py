@@ -19,7 +19,6 @@ from loanlens import schema
 from loanlens.functions import periods
 from loanlens.functions import status as st
 from loanlens.operators import labels
-from loanlens.operators.latest import latest_by
 from loanlens.operators.upsert import VersionedTable, merge_labels, merge_latest
 
 LOAN = "loan_sequence_number"
@@ -161,8 +160,7 @@ DEDUP_SCHEMA = T.StructType(
 
 def merge_dedup(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Keep per (loan, month) the record received last; an older late record never replaces it."""
-    reduced = latest_by(batch.select(*DEDUP_SCHEMA.fieldNames()), [LOAN, PERIOD], "received_at")
-    return merge_latest([LOAN, PERIOD], "received_at")(stored, reduced)
+    return merge_latest([LOAN, PERIOD], "received_at")(stored, batch)
 
 
 # ------------------------------------------------------------------ receipt windows
