@@ -11,7 +11,7 @@ Longer lists are compared in two rounds, so that a large group of copies never y
 member is compared with the centres of its list: the class with most copies and the one whose values are
 most common, as edited copies resemble their original more than each other.  Only members that are still
 in different components after that are compared with each other: directly in short lists, while members of
-long lists are first listed anew under the rarest values of much longer sketches.
+long lists are first listed anew under the rarest shingles of their whole sets.
 """
 
 from __future__ import annotations
@@ -34,10 +34,9 @@ SKETCH_SIZE = 32
 MIN_SHARED = 10
 # Values that so few classes have give all pairs of their lists at once.
 PAIRED_LIST = 8
-# Lists longer than this are refined with longer sketches; the same odds hold for 72 of 128 values.
+# Lists longer than this are refined with whole sets.
 SHORT_LIST = 32
-LONG_SKETCH_SIZE = 128
-LONG_MIN_SHARED = 72
+WHOLE_SET = 1 << 62
 # A signature has one bit for each of a set's smallest hashes, in so many 64-bit words.  Similar sets have
 # 26 bits in common, with the same odds; unrelated ones have 13 on average and 26 once in a million pairs.
 SIGNATURE_VALUES = 64
@@ -116,11 +115,8 @@ def _rarest_values(classes: DataFrame) -> DataFrame:
     return values.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("values"))
 
 
-def _listed(n: Column, sketch_size: int, min_shared: int) -> Column:
-    """How many of its rarest `values` a set of `n` shingles must be listed under."""
-    # A set this small has no similar set beyond the sketch size, so the exact bound holds.
-    exact = F.ceil(n * SIMILAR_PERCENT / 100)
-    needed = F.when(n * 100 <= sketch_size * SIMILAR_PERCENT, exact).otherwise(min_shared)
+def _listed(needed: Column) -> Column:
+    """How many of its rarest `values` a set must be listed under if similar sets have `needed` in common."""
     return F.greatest(F.size("values") - needed + 1, F.lit(0)).cast("int")  # less those of this class alone
 
 
@@ -135,7 +131,9 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     """
     bits = [F.col("signature")[k].alias(f"bits_{k}") for k in range(SIGNATURE_WORDS)]
     by_class = _rarest_values(classes).join(classes.select("id", F.col("n_shingles").alias("n"), "copies", *bits), "id")
-    listed = _listed(F.col("n"), SKETCH_SIZE, MIN_SHARED)
+    # A set this small has no similar set beyond the sketch size, so the exact bound holds.
+    small = F.col("n") * 100 <= SKETCH_SIZE * SIMILAR_PERCENT
+    listed = _listed(F.when(small, F.ceil(F.col("n") * SIMILAR_PERCENT / 100)).otherwise(MIN_SHARED))
     common = F.aggregate("values", F.lit(0).cast("long"), lambda total, v: total + v["classes"])
     member = F.struct("copies", common.alias("common"), "id", "n", *[f"bits_{k}" for k in range(SIGNATURE_WORDS)])
     return by_class.select(F.explode(F.slice("values", 1, listed)).alias("listed"), member.alias("member")).select("listed.*", "member")
@@ -279,29 +277,42 @@ def _across_components(lists: DataFrame, may_be_similar) -> DataFrame:
     return pairs.select(*_pair(F.col("a"), F.col("b")))
 
 
-def _longer_sketches(lists: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The members of `lists` in new lists, under the rarest values of longer sketches.
+def _whole_set_lists(lists: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The members of `lists` in new lists, under the rarest shingles of their whole sets.
 
-    A member's `position` says how many of its values are rarer than the one it is listed under.
+    A member's `position` says how many of its shingles are rarer than the one it is listed under.  Those that no
+    other member has come first and need no list.
     """
     members = lists.groupBy("member.id").agg(F.any_value("member").alias("member"), F.any_value("component").alias("component"))
     members = stored(members, "near-long-list-members")
     texts = _texts(docs, members.select("id")).withColumnRenamed("id", "doc_id")
-    longer = sketches(texts, width, LONG_SKETCH_SIZE).select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
+    sets = sketches(texts, width, WHOLE_SET).select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
     n = F.col("member")["n"]
-    alone = F.least(n, F.lit(LONG_SKETCH_SIZE)) - F.size("values")
-    listed = F.slice("values", 1, _listed(n, LONG_SKETCH_SIZE, LONG_MIN_SHARED))
-    by_class = _rarest_values(stored(longer, "near-long-sketches")).join(members, "id")
-    exploded = by_class.select("member", "component", alone.alias("alone"), F.posexplode(listed).alias("position", "listed"))
+    listed = F.slice("values", 1, _listed(F.ceil(n * SIMILAR_PERCENT / 100)))
+    by_class = _rarest_values(stored(sets, "near-whole-sets")).join(members, "id")
+    exploded = by_class.select("member", "component", (n - F.size("values")).alias("alone"), F.posexplode(listed).alias("position", "listed"))
     member = F.col("member").withField("position", F.col("alone") + F.col("position"))
     return exploded.select("listed.value", member.alias("member"), "component")
 
 
 def _may_share_enough(a: Column, b: Column) -> Column:
-    """False if two sets cannot be similar when the value they are listed under is the rarest they share."""
+    """False if two sets cannot be similar when the shingle they are listed under is the rarest they share."""
     most = F.least(a["n"] - a["position"], b["n"] - b["position"])
-    cut = F.greatest(a["n"], b["n"]) > LONG_SKETCH_SIZE
-    return _may_be_similar(a, b) & (cut | (100 * most >= SIMILAR_PERCENT * (a["n"] + b["n"] - most)))
+    return (100 * most >= SIMILAR_PERCENT * (a["n"] + b["n"] - most)) & _may_be_similar(a, b)
+
+
+def _with_possible_partners(lists: DataFrame) -> DataFrame:
+    """`lists` less the members that are too different from even the smallest set of their list.
+
+    An edited copy has shingles of its own.  What it can share with others is then too little for a link with
+    a set of its size, so that a large family of such copies is not compared pair by pair.
+    """
+    n, position = F.col("member")["n"], F.col("member")["position"]
+    smallest = lists.groupBy("value").agg(F.min(n).alias("smallest"))
+    # Similar sets have at least this size.
+    partner = F.greatest("smallest", F.ceil(n * SIMILAR_PERCENT / 100))
+    enough = (100 + SIMILAR_PERCENT) * (n - position) >= SIMILAR_PERCENT * (n + partner)
+    return lists.join(smallest, "value").where(enough).drop("smallest")
 
 
 def _second_round(lists: DataFrame, components: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -310,8 +321,9 @@ def _second_round(lists: DataFrame, components: DataFrame, docs: DataFrame, widt
     placed = lists.join(components, F.col("member")["id"] == F.col("id"), "left").select("value", "member", component)
     mixed = stored(_mixed_lists(placed).where("members > 2 and member.id != centre"), "near-mixed-lists")
     pairs = _across_components(mixed.where(F.col("members") <= SHORT_LIST), _may_be_similar)
-    longer = stored(_longer_sketches(mixed.where(F.col("members") > SHORT_LIST), docs, width), "near-long-lists")
-    return pairs.union(_across_components(_mixed_lists(longer), _may_share_enough)).distinct()
+    whole = _whole_set_lists(mixed.where(F.col("members") > SHORT_LIST), docs, width)
+    whole = stored(_with_possible_partners(whole), "near-long-lists")
+    return pairs.union(_across_components(_mixed_lists(whole), _may_share_enough)).distinct()
 
 
 def near_duplicate_components(docs: DataFrame, width: int) -> DataFrame:

@@ -94,6 +94,24 @@ def test_near_duplicates_match_comparing_all_pairs(make_docs, rows, monkeypatch,
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), root[i]) for i in order}
 
 
+def test_a_family_of_edited_copies_is_not_compared_pair_by_pair(make_docs, monkeypatch):
+    """Each of 80 copies has a tenth of its words replaced, so that it shares under 80% with all others."""
+    words = [f"w{i}" for i in range(400)]
+    rng = random.Random(3)
+    copies = []
+    for k in range(80):
+        changed = set(rng.sample(range(400), 40))
+        copies.append((k, " ".join(f"new{k}x{i}" if i in changed else w for i, w in enumerate(words)), "s"))
+    compared = []
+    confirm = near_dedup.confirmed_links
+    monkeypatch.setattr(near_dedup, "confirmed_links", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    # Two more differ from copy 7 and from each other by one word.
+    twins = [(200 + i, copies[7][1] + f" end{i}", "s") for i in range(2)]
+    got = near_dedup.near_duplicate_components(make_docs(copies + twins), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: 7 if i >= 200 else i for i, _, _ in copies + twins}
+    assert sum(compared) < 1000
+
+
 def test_pipeline_keeps_documents_with_scattered_changes(spark, make_docs):
     """20 of 500 words changed leave 85% of the word pairs in common, but only 66% of the five-word shingles."""
     words = [f"w{i}" for i in range(500)]
