@@ -26,6 +26,8 @@ from loanlens.llm.textarrays import SpanHasher, TextSlice, slices
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 64
+# Single windows are sorted in blocks, and compared in shards, of about so many.  Each takes a task some 100 MB.
+BLOCK_WINDOWS = 1 << 20
 
 KEY = ["doc_id", "tag"]
 
@@ -93,9 +95,11 @@ def _windows(keyed: DataFrame, open_stretches: DataFrame, length: int, n_shards:
     by_doc = open_stretches.groupBy(*KEY).agg(F.collect_list(F.struct("start", "n")).alias("open"))
     near, _ = split_by_keys(keyed, KEY, by_doc)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Hash, document, tag and start of the windows."""
+        found, size = [], 0
         for batch in batches:
-            found = []
+            doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for s in slices(batch.column(2)):
                 hashes = SpanHasher(s.data).windows(length)
                 lists = batch.column(3).slice(s.first, len(s))
@@ -103,23 +107,28 @@ def _windows(keyed: DataFrame, open_stretches: DataFrame, length: int, n_shards:
                 start, n = (lists.flatten().field(i).to_numpy() for i in (0, 1))
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 row, at = np.repeat(row, n), np.repeat(start, n) + step
-                found.append((hashes[s.offsets[row] + at], s.first + row, at))
-            if not found:
-                continue
-            window, row, at = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(window, kind="stable")
-            window, row, at = window[order], row[order], at[order]
-            again = np.concatenate(([False], window[1:] == window[:-1]))[: len(window)]
+                found.append((hashes[s.offsets[row] + at], doc[s.first + row], tag[s.first + row], at.astype(np.int32)))
+                size += len(at)
+                if size >= BLOCK_WINDOWS:
+                    yield tuple(np.concatenate(x) for x in zip(*found))
+                    found, size = [], 0
+        if size:
+            yield tuple(np.concatenate(x) for x in zip(*found))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            order = np.argsort(block[0], kind="stable")
+            window, doc, tag, at = (x[order] for x in block)
+            again = np.concatenate(([False], window[1:] == window[:-1]))
             known = again.copy()
             known[:-1] |= again[1:]
-            doc, tag = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             shard = (window % np.uint64(n_shards)).astype(np.int64)
             out = []
             for k, chosen in [(-1, np.flatnonzero(known))] + [
                 (int(k), rows) for k, rows in _by_value(shard, np.flatnonzero(~again))
             ]:
                 hashes = window[chosen] if k >= 0 else window[:0]
-                arrays = (hashes, known[chosen], doc[row[chosen]], tag[row[chosen]], at[chosen].astype(np.int32))
+                arrays = (hashes, known[chosen], doc[chosen], tag[chosen], at[chosen])
                 out.append((k, *(x.tobytes() for x in arrays)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 5])], names=["shard", "window", "known", *KEY, "at"]
@@ -177,7 +186,6 @@ def repeated_windows(windows: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     """`doc_id`, `tag`, `start`, `n`: n consecutive windows of `length` bytes that all occur elsewhere too."""
     keyed = _keyed(docs)
-    n_shards = max(1, docs.rdd.getNumPartitions())
     anchored = stretches(keyed, length)
     shared = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
     candidates = stored(anchored.join(shared, "anchor", "left_semi"), "shared-anchors")
@@ -187,7 +195,9 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     )
     whole = candidates.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     several = contents.groupBy("anchor").count().where("count > 1").select("anchor")
-    undecided = contents.join(several, "anchor", "left_semi").select("first.*")
+    undecided = stored(contents.join(several, "anchor", "left_semi").select("first.*"), "undecided-stretches")
+    n_windows = undecided.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n_shards = n_windows // BLOCK_WINDOWS + 1
     single = repeated_windows(_windows(keyed, undecided, length, n_shards))
     return whole.select(*KEY, "start", "n").unionByName(single)
 

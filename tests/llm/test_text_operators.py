@@ -50,6 +50,19 @@ def test_repeated_passages_match_counting_all_strings(make_docs, rows):
         assert (r[name]["n_bytes"], r[name]["n_removed"], bytes(r[name]["kept"])) == (len(text), int(gone.sum()), kept)
 
 
+def test_repeated_windows_are_compared_in_bounded_blocks(make_docs, rows, monkeypatch):
+    want, name = repeated_passages.remove_repeated_passages(make_docs(rows))
+    want = {r["doc_id"]: r[name] for r in want.collect()}
+    monkeypatch.setattr(repeated_passages, "BLOCK_WINDOWS", 500)
+    shards = []
+    compare = repeated_passages.repeated_windows
+    monkeypatch.setattr(repeated_passages, "repeated_windows", lambda windows: shards.append(windows) or compare(windows))
+    got, name = repeated_passages.remove_repeated_passages(make_docs(rows))
+    assert {r["doc_id"]: r[name] for r in got.collect()} == want
+    sizes = shards[0].where("shard >= 0").groupBy("shard").agg({"window": "count"}).count()
+    assert sizes > 3  # more shards than the documents have partitions
+
+
 def line_key(line):
     return line.strip(" \t\n\v\f\r").translate({i: i + 32 for i in range(65, 91)})
 
