@@ -41,6 +41,16 @@ def run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoin
     return query
 
 
+def run_in_order(streams: list[DataFrame], on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run one stream after the other into the same job, each with its own progress below `checkpoint`.
+
+    Batch ids are distinct across streams, so a run that is started again skips what was applied.
+    """
+    for i, stream in enumerate(streams):
+        first = i << 32
+        run(stream, lambda batch, batch_id: on_batch(batch, first + batch_id), f"{checkpoint}/{i:06d}")
+
+
 def apply_each_batch(table: VersionedTable, merge) -> Callable[[DataFrame, int], None]:
     """foreachBatch function merging each micro-batch into `table` once, keyed by batch id."""
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens import schema
@@ -90,6 +91,23 @@ def test_a_longer_history_has_no_more_slices(spark, monkeypatch):
     assert staged.distinct().count() == staged.count() == 2000
 
 
+@pytest.mark.parametrize("max_rows", [None, 4])
+def test_history_is_replayed_from_its_own_files(spark, tmp_path, max_rows):
+    """Ten made-up records, one an hour and one without a receipt time, in files that are not in receipt order."""
+    from loanlens.streaming import jobs, source
+
+    path = f"{tmp_path}/history.parquet"
+    received = "if(id = 9, null, timestamp_seconds(1262304000 + id * 3600)) AS received_at"
+    spark.range(10).selectExpr("id", received, "'x' AS other").orderBy(F.desc("id")).repartition(3).write.parquet(path)
+    seen = {}
+    for _ in range(2):  # the second run finds nothing new
+        streams = source.replay_history(spark.read.parquet(path), path, ["id"], max_rows_per_slice=max_rows)
+        jobs.run_in_order(streams, lambda batch, i: seen.setdefault(i, []).extend(r["id"] for r in batch.collect()), f"{tmp_path}/checkpoint")
+    batches = [sorted(seen[i]) for i in sorted(seen)]
+    want = [[*range(10)]] if max_rows is None else [[0, 1, 2, 3, 9], [4, 5, 6, 7], [8]]
+    assert batches == want
+
+
 def test_late_records_are_added_to_their_receipt_window(spark):
     from loanlens.streaming import jobs
 
