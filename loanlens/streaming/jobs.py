@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,24 +130,17 @@ def status_count_batch(
         rejected.apply(bid, batch.where(~ok), lambda stored, b: stored.unionByName(b.select(stored.columns)))
 
         def merge(stored: DataFrame, b: DataFrame) -> DataFrame:
-            accepted = b.where(ok)
-            counts = accepted.groupBy(PERIOD, st.delinquency_bucket("current_loan_delinquency_status").alias("bucket")).agg(
-                F.count(F.lit(1)).alias("records")
+            counts = b.groupBy(PERIOD, st.delinquency_bucket("current_loan_delinquency_status").alias("bucket")).agg(
+                F.count_if(ok).alias("records"), F.max("received_at").alias("seen_until")
             )
-            # The latest receipt time of the batch is one value.
-            seen = b.agg(F.max("received_at")).first()[0]
             summed = (
                 stored.select(PERIOD, "bucket", "records", "seen_until")
-                .unionByName(counts.withColumn("seen_until", F.lit(None).cast("timestamp")))
+                .unionByName(counts)
                 .groupBy(PERIOD, "bucket")
-                .agg(F.sum("records").alias("records"), F.max("seen_until").alias("prev_seen"))
-            )
-            out = summed.select(
-                PERIOD,
-                "bucket",
-                F.col("records").cast("long").alias("records"),
-                F.greatest("prev_seen", F.lit(seen).cast("timestamp")).alias("seen_until"),
+                .agg(F.sum("records").cast("long").alias("records"), F.max("seen_until").alias("seen_until"))
             )
+            # One row per month and bucket, so the latest receipt time of all is a cheap window.
+            out = summed.withColumn("seen_until", F.max("seen_until").over(Window.partitionBy())).where("records > 0")
             return out.withColumn("finalised", F.col("seen_until") > accept_deadline(late_days))
 
         table.apply(bid, batch, merge)

@@ -178,6 +178,22 @@ def test_status_counts_reject_late_records_and_finalise_months(spark):
     assert [r["loan_sequence_number"] for r in rejected.current().collect()] == ["C"]
 
 
+def test_a_month_first_seen_after_its_deadline_is_final(spark):
+    """Made-up records: the second batch is older than the first, and May has only a late record."""
+    from loanlens.streaming import jobs
+
+    cols = "loan_sequence_number string, monthly_reporting_period string, current_loan_delinquency_status string, received_at timestamp"
+    batches = [[("A", "201012", "0", dt.datetime(2011, 1, 5))], [("B", "201001", "0", dt.datetime(2010, 2, 5)), ("C", "201005", "0", dt.datetime(2010, 12, 5))]]
+    run = workspace.new_run_dir(spark, "test-final-months")
+    table = VersionedTable(spark, f"{run}/counts", jobs.COUNT_SCHEMA)
+    rejected = VersionedTable(spark, f"{run}/late", spark.createDataFrame([], cols).schema)
+    for i, rows in enumerate(batches):
+        jobs.status_count_batch(table, rejected)(spark.createDataFrame(rows, cols), i)
+    got = sorted((r[0], r["records"], r["finalised"]) for r in table.current().collect())
+    assert got == [("201001", 1, True), ("201012", 1, False)]
+    assert [r[0] for r in rejected.current().collect()] == ["C"]
+
+
 def test_alert_stream_restart_adds_nothing(spark, sf_small):
     from loanlens.streaming import jobs, source
 
