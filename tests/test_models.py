@@ -72,6 +72,16 @@ def test_boosted_trees_probabilities(spark):
     assert tp > 0
 
 
+def test_boosted_trees_use_one_task_per_core(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(models.GBTClassifier, "fit", lambda self, rows: used.append((rows.rdd.getNumPartitions(), rows.count())))
+    rows = spark.range(0, 1000, 1, 50).selectExpr("id AS features", "0.0 AS label")
+    models.fit_boosted_trees(rows)
+    monkeypatch.setattr(models, "BOOSTING_ROWS_PER_TASK", 100)
+    models.fit_boosted_trees(rows)
+    assert used == [(spark.sparkContext.defaultParallelism, 1000), (10, 1000)]
+
+
 def test_row_index_is_a_global_order(spark):
     rows = [(float(i % 7), f"k{i:04d}") for i in range(500)]
     df = spark.createDataFrame(rows, "p double, k string").repartition(5)
