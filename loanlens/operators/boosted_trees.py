@@ -7,7 +7,7 @@ Training rows are packed into blocks once.  A block numbers the distinct values
 over it is a handful of array operations.  One pass per tree level adds up gradients by node, predictor and
 distinct value; Spark merges these sums, accumulates them in value order and keeps the best split.  What is
 shuffled thus follows the number of distinct values, and the driver gets one row per node and predictor.
-Nodes that have become small are finished in one task each, which spares the data further passes.
+Nodes that have become small are finished in one task each, all of a tree in one last pass.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ MERGE_BLOCKS = 16
 FINISH_ROWS = 20_000
 
 TREE_COLUMNS = "tree int, node int, feature string, threshold double, gain double, value double, rows long"
-_BLOCK_COLUMNS = "codes array<int>, values array<double>, widths array<int>, labels array<double>, scores array<double>"
+# Arrays are kept as their bytes, which Spark hands on unread.
+_BLOCK_TYPES = {"codes": np.int32, "values": np.float64, "widths": np.int32, "labels": np.float64, "scores": np.float64}
+_BLOCK_COLUMNS = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
 
 
 class Tree:
@@ -76,23 +78,38 @@ class Block:
     labels: np.ndarray
     scores: np.ndarray
 
-    def predictor(self, j: np.ndarray, i: np.ndarray) -> np.ndarray:
-        return self.values[self.codes[j, i]]
+    def nodes(self, tree: Tree) -> np.ndarray:
+        """The node that each row ends in.  Values are in order, so thresholds are compared as positions."""
+        inner = np.flatnonzero(tree.feature >= 0)
+        ends = np.cumsum(self.widths)
+        first = np.zeros(len(tree.feature), dtype=np.int64)  # where the predictor's codes begin
+        cut = np.full(len(tree.feature), len(self.values))  # no code reaches it, so rows stay in a leaf
+        low = np.arange(len(tree.feature))
+        low[inner] *= 2
+        for n in inner:
+            j = tree.feature[n]
+            start = ends[j] - self.widths[j]
+            first[n] = j * len(self.labels)
+            cut[n] = start + np.searchsorted(self.values[start : ends[j]], tree.threshold[n])
+        codes, rows = self.codes.ravel(), np.arange(len(self.labels))
+        at = np.ones(len(rows), dtype=np.int64)
+        for _ in range(int(inner.max(initial=0)).bit_length()):
+            at = low[at] + (codes[first[at] + rows] >= cut[at])
+        return at
 
     def scores_after(self, trees: list[Tree]) -> np.ndarray:
-        return self.scores + sum(t.scores(len(self.labels), self.predictor) for t in trees)
+        return self.scores + sum(t.value[self.nodes(t)] for t in trees)
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[Block]:
     for k in range(len(batch)):
-        codes, *rest = (column[k].values.to_numpy() for column in batch.columns)
+        codes, *rest = (np.frombuffer(column[k].as_buffer(), kind) for column, kind in zip(batch.columns, _BLOCK_TYPES.values()))
         yield Block(codes.reshape(len(rest[1]), -1), *rest)
 
 
 def _record(block: Block) -> pa.RecordBatch:
-    arrays = [block.codes.ravel(), block.values, block.widths, block.labels, block.scores]
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), pa.array(a)) for a in arrays]
-    return pa.RecordBatch.from_arrays(lists, names=["codes", "values", "widths", "labels", "scores"])
+    arrays = [pa.array([getattr(block, name).astype(kind).tobytes()], pa.binary()) for name, kind in _BLOCK_TYPES.items()]
+    return pa.RecordBatch.from_arrays(arrays, names=list(_BLOCK_TYPES))
 
 
 def _pack(train: DataFrame) -> DataFrame:
@@ -106,7 +123,7 @@ def _pack(train: DataFrame) -> DataFrame:
             values, codes = zip(*(np.unique(column, return_inverse=True) for column in x.T))
             widths = np.array([len(v) for v in values], dtype=np.int32)
             codes = np.stack(codes) + (np.cumsum(widths) - widths)[:, None]
-            yield _record(Block(codes.astype(np.int32), np.concatenate(values), widths, batch.column(1).to_numpy(), np.zeros(len(batch))))
+            yield _record(Block(codes, np.concatenate(values), widths, batch.column(1).to_numpy(), np.zeros(len(batch))))
 
     rows = train.select(vector_to_array(F.col(FEATURES)).alias("x"), F.col(LABEL).cast("double").alias("y"))
     return rows.hint("rebalance").mapInArrow(run, _BLOCK_COLUMNS)  # few full blocks, evenly dealt
@@ -129,7 +146,7 @@ def _value_sums(blocks: DataFrame, trees: list[Tree], tree: Tree, nodes: list[in
     keys, sums = ["node", "feature", "value"], ["g", "h", "rows"]
 
     def block_sums(block: Block) -> pa.Table:
-        slot = slots[tree.nodes(len(block.labels), block.predictor)]
+        slot = slots[block.nodes(tree)]
         rows = np.flatnonzero(slot >= 0)
         p = 1 / (1 + np.exp(-block.scores_after(trees)[rows]))
         width = len(block.values)
@@ -203,7 +220,7 @@ def _finished(blocks: DataFrame, trees: list[Tree], tree: Tree, nodes: list[int]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch):
-                at = tree.nodes(len(block.labels), block.predictor)
+                at = block.nodes(tree)
                 rows = np.flatnonzero(np.isin(at, nodes))
                 p = 1 / (1 + np.exp(-block.scores_after(trees)[rows]))
                 x = block.values[block.codes[:, rows]].T
@@ -230,7 +247,8 @@ def _finished(blocks: DataFrame, trees: list[Tree], tree: Tree, nodes: list[int]
 def _grow(blocks: DataFrame, trees: list[Tree], n_rows: int, depth: int, learning_rate: float) -> Tree:
     """The next tree; `trees` are those that the blocks' scores lack.
 
-    Nodes of many rows are split level by level.  One of at most FINISH_ROWS rows is finished in one go, with all below it.
+    Nodes of many rows are split level by level.  Those of at most FINISH_ROWS rows wait for the end, when one pass
+    finishes them with all below them.
     """
     tree = Tree(depth)
     tree.rows[1] = n_rows
@@ -249,18 +267,17 @@ def _grow(blocks: DataFrame, trees: list[Tree], n_rows: int, depth: int, learnin
         # A node with less curvature cannot leave enough on both sides.
         return [n for n, (_, h, _) in sums.items() if n > node and n < 1 << depth and h >= 2 * MIN_CURVATURE * (1 - 1e-9)]
 
-    growing = [1] if n_rows else []
+    growing, few = [1] if n_rows else [], []
     while growing:
-        few = [n for n in growing if tree.rows[n] <= FINISH_ROWS]
+        few += [n for n in growing if tree.rows[n] <= FINISH_ROWS]
         many = [n for n in growing if tree.rows[n] > FINISH_ROWS]
-        finished = _finished(blocks, trees, tree, few).collect() if few else []  # at most one row per node
         best: dict[int, Row] = {}
         for s in _best_splits(_value_sums(blocks, trees, tree, many)).collect() if many else []:  # one row per node and predictor
             if s["node"] not in best or (s["gain"] or 0) > (best[s["node"]]["gain"] or 0):
                 best[s["node"]] = s
         growing = [child for s in best.values() for child in take(s)]
-        for s in finished:
-            take(s)
+    for s in _finished(blocks, trees, tree, few).collect() if few else []:  # at most one row per node
+        take(s)
     return tree
 
 
@@ -276,7 +293,7 @@ def fit_trees(
         return spark.read.schema(_BLOCK_COLUMNS).parquet(f"{run_dir}/{step}")
 
     blocks = stored(_pack(train), 0)
-    n_rows = blocks.agg(F.coalesce(F.sum(F.size("labels")), F.lit(0))).first()[0]
+    n_rows = blocks.agg(F.coalesce(F.sum(F.expr("octet_length(labels) div 8")), F.lit(0))).first()[0]
     recent: list[Tree] = []
     nodes: list[tuple] = []
     for number in range(1, trees + 1):

@@ -85,6 +85,19 @@ def test_every_node_is_the_best_split_or_a_leaf(spark, small_blocks, monkeypatch
     assert lacking.select(loaded.probability()).first()[0] is None
 
 
+def test_small_nodes_of_a_tree_are_finished_in_one_pass(spark, monkeypatch):
+    passes = []
+    finished = boosted_trees._finished
+    monkeypatch.setattr(boosted_trees, "_finished", lambda *args: passes.append(args[-1]) or finished(*args))
+    monkeypatch.setattr(boosted_trees, "FINISH_ROWS", 150)
+    rng = np.random.default_rng(7)
+    x, y = rng.uniform(size=1000), rng.uniform(size=1000) < 0.5
+    rows = spark.createDataFrame([(Vectors.dense([float(a)]), float(b)) for a, b in zip(x, y)], ["features", "label"])
+    fitted = boosted_trees.fit_trees(rows, ["x"], trees=1)
+    assert len(passes) == 1 and len({n.bit_length() for n in passes[0]}) > 1  # nodes of several levels
+    check(fitted.nodes, ["x"], x[:, None], y.astype(float))
+
+
 def test_loan_model_is_fitted_on_the_training_rows(spark, sf_mid):
     rows = modeling.design_matrix(spark, sf_mid).where("split = 'train'").collect()
     x, y = np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows])
